@@ -20,6 +20,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

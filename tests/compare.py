@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -24,14 +25,16 @@ def _normalise(df: pd.DataFrame) -> list[tuple]:
     for rec in df.itertuples(index=False, name=None):
         out = []
         for v in rec:
-            if v is None or (isinstance(v, float) and math.isnan(v)):
+            if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
                 out.append(None)
             elif isinstance(v, float):
                 out.append(round(v, 6) + 0.0)
             elif isinstance(v, (bytes, bytearray, memoryview)):
                 out.append(bytes(v))
-            elif hasattr(v, "tolist"):
+            elif isinstance(v, np.ndarray):
                 out.append(tuple(v.tolist()))
+            elif isinstance(v, np.generic):
+                out.append(v.item())
             elif isinstance(v, list):
                 out.append(tuple(v))
             else:
