@@ -21,6 +21,19 @@ from lodestar.tables import read_table
 
 N_ATTRIBUTES = 22
 ODOR, HABITAT = 4, 21
+
+# The one-letter codes each attribute may take, in attribute order (cap-shape,
+# cap-surface, cap-color, bruises, odor, gill-attachment, gill-spacing,
+# gill-size, gill-color, stalk-shape, stalk-root, stalk-surface-above-ring,
+# stalk-surface-below-ring, stalk-color-above-ring, stalk-color-below-ring,
+# veil-type, veil-color, ring-number, ring-type, spore-print-color,
+# population, habitat). '?' marks a missing stalk-root.
+ATTRIBUTE_CODES = [
+    "bcfksx", "fgsy", "bcegnpruwy", "ft", "acflmnpsy", "af", "cw", "bn",
+    "beghknopruwy", "et", "?bcer", "fksy", "fksy", "bcegnopwy", "bcegnopwy", "p",
+    "nowy", "not", "eflnp", "bhknoruwy", "acnsvy", "dglmpuw",
+]
+LABELS = ["e", "p"]
 DEFAULT_SEED = 42
 DEFAULT_TREES = 20
 DEFAULT_M = 10
@@ -47,6 +60,50 @@ def _test(spark, tables):
     return specimen_rows(spark, tables, ("test",))
 
 
+# --------------------------------------------------------------------------- text ingestion
+
+
+def parse_labeled_lines(lines: DataFrame) -> DataFrame:
+    """Label-first comma-delimited lines with their fields and a rejection reason.
+
+    Each line is stripped of surrounding white space and split on commas; the
+    first field is the label and the rest are the attributes. A line is valid
+    when the label is known, there are 22 attributes, and each is one of its
+    attribute's codes (case-sensitive).
+    """
+    from lodestar.sources.labeled import split_labeled
+    parsed = split_labeled(lines)
+    codes = F.array(*[F.lit(c) for c in ATTRIBUTE_CODES])
+    known = F.forall(F.arrays_zip(F.col("attributes").alias("v"), codes.alias("d")),
+                     lambda p: (F.length(p["v"]) == 1) & p["d"].contains(p["v"]))
+    reason = (F.when(~F.col("label").isin(LABELS), F.lit("bad_label"))
+              .when(F.size("attributes") != N_ATTRIBUTES, F.lit("wrong_attribute_count"))
+              .when(~known, F.lit("unknown_code")))
+    return parsed.withColumn("reason", reason)
+
+
+def ingest_specimen_text(spark: SparkSession, folders: dict[str, str], table: str,
+                         quarantine: str) -> DataFrame:
+    """Read label-first text folders (one per split), validate, quarantine bad
+    lines and write the valid rows as a table; returns the table."""
+    from lodestar.sources.delimited import read_lines
+    from lodestar.session import work_path
+    frames = [read_lines(spark, path).select(F.lit(split).alias("split"), "line")
+              for split, path in folders.items()]
+    lines = frames[0]
+    for f in frames[1:]:
+        lines = lines.unionByName(f)
+    parsed = parse_labeled_lines(lines)
+    staged = work_path(spark, "staging", "specimen_lines")
+    parsed.write.mode("overwrite").parquet(staged)
+    parsed = spark.read.parquet(staged)
+    (parsed.filter(F.col("reason").isNotNull()).select("split", "line", "reason")
+     .write.mode("overwrite").parquet(quarantine))
+    (parsed.filter(F.col("reason").isNull()).select("split", "label", "attributes")
+     .write.mode("overwrite").parquet(table))
+    return spark.read.parquet(table)
+
+
 # --------------------------------------------------------------------------- label statistics
 
 
