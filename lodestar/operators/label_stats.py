@@ -88,7 +88,7 @@ def test_counts(records: DataFrame, by: Sequence[str] = (), allowed: str | None
         exploded = records.select(*by, "label", w.alias("_w"), tests)
     else:
         pairs = F.transform(F.col(allowed), lambda a: F.struct(
-            a.alias("attr"), F.try_element_at("attributes", a + 1).alias("val")))
+            a.alias("attr"), F.get("attributes", a).alias("val")))
         exploded = (records.select(*by, "label", w.alias("_w"), F.explode(pairs).alias("_t"))
                     .select(*by, "label", "_w", "_t.attr", "_t.val"))
     return exploded.groupBy(*by, "attr", "val", "label").agg(F.sum("_w").alias("c"))
@@ -134,7 +134,7 @@ def split_side(attr, val) -> Column:
     """``'L'`` when the row's attribute ``attr`` equals ``val``, else ``'R'``."""
     a = F.lit(attr) if not isinstance(attr, Column) else attr
     v = F.lit(val) if not isinstance(val, Column) else val
-    return F.when(F.try_element_at("attributes", a + 1) == v, F.lit("L")).otherwise(F.lit("R"))
+    return F.when(F.get("attributes", a) == v, F.lit("L")).otherwise(F.lit("R"))
 
 
 def split_rows(records: DataFrame, attr: int, val: str) -> DataFrame:

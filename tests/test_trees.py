@@ -84,19 +84,35 @@ def _records(spark, rows):
     return spark.createDataFrame([(lab, attrs) for lab, attrs in rows], "label string, attributes array<string>")
 
 
-def test_tree_matches_brute_force_on_odd_rows(spark):
-    model = grow(_records(spark, ODD_ROWS))
+@pytest.mark.parametrize("local_rows", [0, None])
+def test_tree_matches_brute_force_on_odd_rows(spark, local_rows):
+    model = grow(_records(spark, ODD_ROWS), local_rows=local_rows)
     assert _table(model) == _brute_table(brute_tree([(lab, a, 1) for lab, a in ODD_ROWS]))
 
 
 @pytest.mark.parametrize("depth", [0, 1, 2, None])
-def test_tree_matches_brute_force_on_stored_rows(spark, tiny_tables, depth):
+@pytest.mark.parametrize("local_rows", [0, 300, None])
+def test_tree_matches_brute_force_on_stored_rows(spark, tiny_tables, depth, local_rows):
     train = specimens.specimen_rows(spark, tiny_tables, ("train",))
     rows = [(r["label"], list(r["attributes"]), 1) for r in train.collect()]
-    model = specimens.fit_tree(train, depth)
+    model = grow(train.select("label", "attributes"), depth, local_rows=local_rows)
     assert _table(model) == _brute_table(brute_tree(rows, depth))
 
 
+def test_local_and_distributed_growth_agree_on_a_forest(spark, tiny_tables):
+    train = specimens.specimen_rows(spark, tiny_tables, ("train",))
+    from lodestar.operators import trees
+    saved = trees.LOCAL_ROWS_LIMIT
+    try:
+        trees.LOCAL_ROWS_LIMIT = 0
+        spread = specimens.fit_forest(train, n_trees=3, m=6, seed=5)
+        trees.LOCAL_ROWS_LIMIT = 400
+        mixed = specimens.fit_forest(train, n_trees=3, m=6, seed=5)
+    finally:
+        trees.LOCAL_ROWS_LIMIT = saved
+    assert _table(spread) == _table(mixed)
+
+
 def test_children_sum_to_parent_and_depth_sweep_cuts(spark, tiny_tables):
     train = specimens.specimen_rows(spark, tiny_tables, ("train",))
     model = specimens.fit_tree(train)
