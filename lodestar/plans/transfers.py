@@ -172,7 +172,7 @@ def transfer_verification(spark: SparkSession, tables: str) -> DataFrame:
 
 TRANSFER_VERIFICATION_SQL = f"""
 WITH {_RESOLVED_SQL},
-b AS (SELECT DISTINCT ON (request_id, block_no) request_id, block_no, block FROM received_block),
+b AS (SELECT DISTINCT request_id, block_no, block FROM received_block),
 j AS (SELECT b.request_id, b.block_no, b.block, r.file_id, r.n_bytes,
              CASE WHEN r.file_id IS NOT NULL AND b.block_no * 16 < r.n_bytes
                   THEN substr(hex(f.content), b.block_no * 32 + 1, 32) END AS expected
@@ -180,7 +180,7 @@ j AS (SELECT b.request_id, b.block_no, b.block, r.file_id, r.n_bytes,
 SELECT request_id,
        CASE WHEN max(file_id) IS NULL THEN 'unresolved'
             WHEN count(*) FILTER (WHERE expected IS NULL OR expected <> hex(block)) > 0 THEN 'mismatch'
-            WHEN count(*) < max(CAST(ceil(n_bytes / 16) AS BIGINT)) THEN 'incomplete'
+            WHEN count(DISTINCT block_no) < max(CAST(ceil(n_bytes / 16) AS BIGINT)) THEN 'incomplete'
             ELSE 'match' END AS outcome
 FROM j GROUP BY request_id
 """
