@@ -145,9 +145,12 @@ def sort_by_key(df: DataFrame, keys, position: str | None = None,
     from lodestar.session import shared_root
     shared_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-                .withColumn("_rid", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    staged = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+              .withColumn("_rid", F.monotonically_increasing_id())
+              .persist())
+    # Cached first, so writing the checkpoint does not compute the rows again.
+    laid_out = staged.checkpoint(eager=True)
+    staged.unpersist()
     per_part = (laid_out.groupBy(F.shiftright("_rid", 33).alias("_pid"))
                 .agg(F.count(F.lit(1)).alias("_n")).orderBy("_pid").collect())
     offsets, total = [], 0

@@ -45,11 +45,16 @@ train AS (SELECT DISTINCT ON (specimen_id) specimen_id, label, attributes FROM s
 
 
 def specimen_rows(spark: SparkSession, tables: str, splits=("train",)) -> DataFrame:
-    """Usable rows of the given splits: labelled, 22 attributes, one per id."""
+    """Usable rows of the given splits: labelled, 22 attributes, one per id.
+
+    Rows sharing a ``specimen_id`` are copies, so whole-row ``distinct``
+    removes the repeats; it plans as a hash aggregate that combines copies
+    before the shuffle (deduplicating on the id alone would sort every row).
+    """
     specimen = read_table(spark, tables, "specimen")
     usable = specimen.filter(F.col("split").isin(list(splits)) & F.col("label").isNotNull()
                              & (F.size("attributes") == N_ATTRIBUTES))
-    return usable.dropDuplicates(["specimen_id"])
+    return usable.select("specimen_id", "split", "label", "attributes").distinct()
 
 
 def _train(spark, tables):
