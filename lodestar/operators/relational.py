@@ -8,7 +8,7 @@ sort-merge strategies from statistics (with adaptive re-planning at run time).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -163,11 +163,3 @@ def sort_by_key(df: DataFrame, keys, position: str | None = None,
                 .withColumn(position, F.col("_offset") + (F.col("_rid") % F.lit(1 << 33)))
                 .drop("_pid", "_rid", "_offset"))
     return numbered.select(position, *[c for c in df.columns])
-
-
-def union_sources(sources: Iterable[tuple[str, DataFrame, Column, Column]]) -> DataFrame:
-    """Map differently shaped inputs onto one ``(source, key, value)`` table."""
-    frames = [df.select(F.lit(name).alias("source"), key.cast("string").alias("key"),
-                        value.cast("string").alias("value"))
-              for name, df, key, value in sources]
-    return reduce(lambda a, b: a.unionByName(b), frames)

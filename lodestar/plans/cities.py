@@ -20,6 +20,7 @@ from lodestar.functions.scalars import empty_if_null, population_problem, popula
 from lodestar.functions.text import name_normal_form
 from lodestar.operators import relational as rel
 from lodestar.operators import sketches
+from lodestar.sources.multi_input import scan_multi_input
 from lodestar.tables import read_table
 
 ENGLISH_OFFICIAL = {"language": "English", "is_official": "T"}
@@ -156,7 +157,7 @@ def language_country_multi_input(spark: SparkSession, tables: str) -> DataFrame:
     """Both inputs of the join job as one ``(source, key, value)`` table."""
     country = _country(spark, tables)
     languages = _languages(spark, tables)
-    return rel.union_sources([
+    return scan_multi_input([
         ("country", country, F.col("code"), F.col("name")),
         ("countrylanguage", languages, F.col("country_code"), F.col("language")),
     ])

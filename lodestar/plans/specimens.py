@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.operators import evaluation, label_stats
+from lodestar.operators import evaluation, forest, label_stats
 from lodestar.operators.sampling import bootstrap_sample, feature_subspace
-from lodestar.operators.trees import TreeModel, grow
+from lodestar.operators.trees import TreeModel
 from lodestar.tables import read_table
 
 N_ATTRIBUTES = 22
@@ -312,28 +312,17 @@ SELECT tree_id, attr FROM (
 
 def fit_tree(train: DataFrame, max_depth: int | None = None) -> TreeModel:
     """The entropy tree over training rows (all attributes allowed)."""
-    return grow(train.select("label", "attributes"), max_depth=max_depth)
+    return forest.tree_fit(train, max_depth)
 
 
 def fit_forest(train: DataFrame, n_trees: int = DEFAULT_TREES, m: int = DEFAULT_M,
                seed: int = DEFAULT_SEED, max_depth: int | None = None) -> TreeModel:
     """A random forest: one tree per bootstrap sample and attribute subspace."""
-    n_attrs = train.select(F.max(F.size("attributes"))).first()[0] or 0
-    if m > n_attrs:
-        raise ValueError(f"m={m} exceeds the {n_attrs} attributes available")
-    spark = train.sparkSession
-    weights = bootstrap_sample(train, "specimen_id", n_trees, seed)
-    subspace = feature_subspace(spark.range(n_attrs).select(F.col("id").alias("attr")),
-                                n_trees, m, seed)
-    allowed = subspace.groupBy("tree_id").agg(F.array_sort(F.collect_list("attr")).alias("allowed"))
-    records = (weights.join(train.select("specimen_id", "label", "attributes"), "specimen_id")
-               .join(F.broadcast(allowed), "tree_id"))
-    return grow(records, max_depth=max_depth, allowed="allowed")
+    return forest.forest_fit(train, "specimen_id", n_trees, m, seed, max_depth)
 
 
 def _scored(model: TreeModel, test: DataFrame) -> DataFrame:
-    return test.select("specimen_id", "label", "attributes",
-                       model.predict().alias("prediction"))
+    return forest.tree_predict(model, test.select("specimen_id", "label", "attributes"))
 
 
 def specimen_tree_fit(spark: SparkSession, tables: str, max_depth: int | None = None) -> DataFrame:
@@ -358,13 +347,11 @@ def specimen_forest_predict(spark: SparkSession, tables: str, n_trees: int = DEF
                             m: int = DEFAULT_M, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every test row with the forest's votes and majority prediction."""
     model = fit_forest(_train(spark, tables), n_trees, m, seed)
-    votes = model.vote_counts()
-    zero = F.lit(0)
-    return _test(spark, tables).select(
-        "specimen_id", "label",
-        votes.get("e", zero).cast("int").alias("votes_e"),
-        votes.get("p", zero).cast("int").alias("votes_p"),
-        model.predict().alias("prediction"))
+    scored = forest.forest_predict(model, _test(spark, tables).select("specimen_id", "label", "attributes"))
+    votes = [F.col(f"votes_{lab}") if f"votes_{lab}" in scored.columns else F.lit(0).cast("int")
+             for lab in LABELS]
+    return scored.select("specimen_id", "label", votes[0].alias("votes_e"), votes[1].alias("votes_p"),
+                         "prediction")
 
 
 def specimen_confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:
