@@ -76,7 +76,7 @@ def group_purity(records: DataFrame, by: Sequence[str]) -> DataFrame:
         (F.min("attributes") == F.max("attributes")).alias("same_attributes"))
 
 
-def test_counts(records: DataFrame, by: Sequence[str] = (), allowed: str | None = None) -> DataFrame:
+def value_label_counts(records: DataFrame, by: Sequence[str] = (), allowed: str | None = None) -> DataFrame:
     """Weighted counts per ``(by..., attr, val, label)``.
 
     With ``allowed`` (an ``ARRAY<INT>`` column of attribute indices) only those
@@ -95,7 +95,7 @@ def test_counts(records: DataFrame, by: Sequence[str] = (), allowed: str | None
 
 
 def gains_from_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Information gain of every ``attr == val`` test from :func:`test_counts`."""
+    """Information gain of every ``attr == val`` test from :func:`value_label_counts`."""
     per_label = Window.partitionBy(*by, "attr", "label")
     per_attr = Window.partitionBy(*by, "attr")
     c = (counts.withColumn("t", F.sum("c").over(per_label))
@@ -113,7 +113,7 @@ def gains_from_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def split_gains(records: DataFrame, by: Sequence[str] = (), allowed: str | None = None) -> DataFrame:
     """Gain of every ``attribute i == v`` test within each group."""
-    return gains_from_counts(test_counts(records, by, allowed), by)
+    return gains_from_counts(value_label_counts(records, by, allowed), by)
 
 
 def best_from_gains(gains: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -220,15 +220,16 @@ def serve_requests(spark: SparkSession, tables: str, staging: str, target: str)
                         enc.decrypt("cipher", F.col("_key"), strict=True).alias("content")))
     delivered = received.select(
         F.concat(F.col("request_id").cast("string"), F.lit("/"), F.col("file_id").cast("string"))
-        .alias("path"), "content", "request_id", "file_id", "expected_md5")
-    sink_binary_files(delivered, target).count()
-    checked = delivered.select("request_id", F.length("content").cast("bigint").alias("n_bytes"),
-                               F.md5("content").alias("md5"),
-                               (F.md5("content") == F.col("expected_md5")).alias("_ok"))
-    bad = checked.filter(~F.col("_ok")).count()
+        .alias("path"), "content")
+    written = sink_binary_files(delivered, target).persist()
+    written.count()
+    checked = written.select(
+        F.split("path", "/")[0].cast("bigint").alias("request_id"), "n_bytes", "md5").join(
+        staged.select("request_id", "expected_md5"), "request_id")
+    bad = checked.filter(F.col("md5") != F.col("expected_md5")).count()
     if bad:
         raise RuntimeError(f"{bad} delivered files do not match their source")
-    out = decided.join(checked.drop("_ok"), "request_id", "left")
+    out = decided.join(checked.drop("expected_md5"), "request_id", "left")
     return out.select("request_id", "status", F.when(F.col("status") == "sent", F.col("file_id")).alias("file_id"),
                       "n_bytes", "md5")
 
