@@ -25,7 +25,7 @@ from lodestar.tables import read_table
 
 ENGLISH_OFFICIAL = {"language": "English", "is_official": "T"}
 
-# The population test in SQL, for the reference queries below.
+# The population test in SQL, for the SQL versions of the jobs below.
 _POP = r"CAST(NULLIF(regexp_extract(population, '^[ \t]*([0-9]{1,18})[ \t]*$', 1), '') AS BIGINT)"
 
 

@@ -38,7 +38,7 @@ DEFAULT_SEED = 42
 DEFAULT_TREES = 20
 DEFAULT_M = 10
 
-# The training rows in SQL, shared by the reference queries below.
+# The training rows in SQL, shared by the SQL versions below.
 _TRAIN_SQL = """
 train AS (SELECT DISTINCT ON (specimen_id) specimen_id, label, attributes FROM specimen
           WHERE split = 'train' AND label IS NOT NULL AND len(attributes) = 22)"""

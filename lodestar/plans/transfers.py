@@ -18,7 +18,7 @@ from lodestar.session import work_path
 from lodestar.sources.files import sink_binary_files
 from lodestar.tables import read_table
 
-# The request-to-version rule in SQL, shared by the reference queries below.
+# The request-to-version rule in SQL, shared by the SQL versions below.
 _RESOLVED_SQL = """
 resolved AS (
   SELECT r.request_id, r.session_id, r.path, r.requested_at,

@@ -20,7 +20,7 @@ def _entropy(counts: Counter) -> float:
 
 
 def brute_tree(rows, max_depth=None):
-    """Recursive reference builder over ``(label, attrs, weight)`` rows."""
+    """Recursive brute-force builder over ``(label, attrs, weight)`` rows."""
     nodes = []
 
     def build(part, path, depth):
