@@ -145,3 +145,21 @@ def test_block_stream_handles_late_and_repeated_blocks(spark, scratch):
     got = {r["request_id"]: (r["n_blocks"], r["n_bytes"], r["contiguous"], r["md5"])
            for r in streams.assembled_transfers_result(spark, folders).collect()}
     assert got == {7: (2, 19, True, hashlib.md5(data).hexdigest()), 8: (1, 1, False, None)}
+
+
+def test_result_log_snapshots_keep_the_same_table(spark, scratch):
+    from lodestar.streaming.results import ResultLog
+    plain = ResultLog(spark, os.path.join(scratch, "plain"), ["k"], buckets=4, snapshot_every=0)
+    snap = ResultLog(spark, os.path.join(scratch, "snap"), ["k"], buckets=4, snapshot_every=2)
+    batches = [[("x", 1), ("y", 1)], [("x", 2)], [("z", 5)], [("y", 7), ("w", 1)], [("x", 9)]]
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "k string, v long")
+        plain.write(df, i)
+        snap.write(df, i)
+    snap.write(spark.createDataFrame(batches[4], "k string, v long"), 4)
+    expect = {"x": 9, "y": 7, "z": 5, "w": 1}
+    assert {r["k"]: r["v"] for r in plain.latest().collect()} == expect
+    assert {r["k"]: r["v"] for r in snap.latest().collect()} == expect
+    assert snap._snapshots() == [2, 4]
+    touched = spark.createDataFrame([("y",)], "k string")
+    assert [tuple(r) for r in snap.latest(only=touched).collect()] == [("y", 7)]
