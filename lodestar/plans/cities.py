@@ -394,6 +394,34 @@ WHERE city_id <> kept_city_id
 """
 
 
+def city_population_by_continent(spark: SparkSession, tables: str) -> DataFrame:
+    """Per continent: countries with cities, city rows, valid populations and their total.
+
+    Cities are first reduced to one row per country code (a partial
+    aggregate, so the heaviest code is combined on every task), and only
+    those per-code rows meet the country table.
+    """
+    v = population_value("population")
+    per_code = _city(spark, tables).groupBy("country_code").agg(
+        F.count(F.lit(1)).alias("n_cities"), F.count(v).alias("n_valid"),
+        F.coalesce(F.sum(v), F.lit(0)).alias("total"))
+    country = _country(spark, tables).select(F.col("code").alias("country_code"), "continent")
+    joined = per_code.join(country, "country_code")
+    return joined.groupBy("continent").agg(
+        F.count(F.lit(1)).alias("n_countries"), F.sum("n_cities").alias("n_cities"),
+        F.sum("n_valid").alias("n_valid"), F.sum("total").alias("total_population"))
+
+
+CITY_POPULATION_BY_CONTINENT_SQL = f"""
+WITH c AS (SELECT country_code, count(*) AS n_cities, count({_POP}) AS n_valid,
+                  coalesce(sum({_POP}), 0) AS total
+           FROM city GROUP BY country_code)
+SELECT co.continent, count(*) AS n_countries, sum(c.n_cities)::BIGINT AS n_cities,
+       sum(c.n_valid)::BIGINT AS n_valid, sum(c.total)::BIGINT AS total_population
+FROM c JOIN country co ON co.code = c.country_code GROUP BY co.continent
+"""
+
+
 # --------------------------------------------------------------------------- normal forms and estimates
 
 
