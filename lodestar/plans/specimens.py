@@ -11,7 +11,7 @@ Constants ending in ``_SQL`` state results in plain SQL over a view named
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators import evaluation, forest, label_stats
@@ -434,6 +434,31 @@ def forest_size_sweep(spark: SparkSession, tables: str, sizes=(1, 5, 10, 20),
     return spark.createDataFrame(rows, "n_trees int, n_test long, n_correct long, accuracy double")
 
 
+def importance_from_nodes(nodes: DataFrame) -> DataFrame:
+    """Per attribute: splits, summed ``n * gain`` over them, and that sum's share.
+
+    A split's weight is the information it removes, ``n * gain`` bits over
+    its node's rows; shares sum to 1 over attributes that split anywhere.
+    """
+    splits = nodes.filter(F.col("attr").isNotNull())
+    per_attr = splits.groupBy("attr").agg(
+        F.count(F.lit(1)).alias("n_splits"),
+        F.sum(F.col("n") * F.col("gain")).alias("weighted_gain"))
+    total = F.sum("weighted_gain").over(Window.partitionBy())
+    return per_attr.withColumn("importance", F.col("weighted_gain") / total)
+
+
+def forest_feature_importance(spark: SparkSession, tables: str, n_trees: int = DEFAULT_TREES,
+                              m: int = DEFAULT_M, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How much each attribute's splits explain across the forest's trees.
+
+    Computed from the node table only (one row per node, the model's size),
+    so its one-partition total is over a bounded table.
+    """
+    nodes = fit_forest(_train(spark, tables), n_trees, m, seed).node_table(spark, gain_places=12)
+    return importance_from_nodes(nodes)
+
+
 def tree_rules_export(spark: SparkSession, tables: str) -> DataFrame:
     """One readable rule per leaf of the fitted tree.
 

@@ -234,3 +234,21 @@ def test_rules_cover_each_training_row_once(spark, tiny_tables):
 
     for attrs in rows:
         assert sum(holds(r["rule"], attrs) for r in rules) == 1
+
+
+def test_feature_importance_matches_the_node_table(spark, tiny_tables):
+    train = specimens.specimen_rows(spark, tiny_tables, ("train",))
+    model = specimens.fit_forest(train, n_trees=3, m=6, seed=9)
+    got = {r["attr"]: (r["n_splits"], r["weighted_gain"], r["importance"])
+           for r in specimens.importance_from_nodes(model.node_table(spark, gain_places=12)).collect()}
+    expect, total = {}, 0.0
+    for n in model.nodes:
+        if n["attr"] is not None:
+            k, wg = expect.get(n["attr"], (0, 0.0))
+            expect[n["attr"]] = (k + 1, wg + n["n"] * round(n["gain"], 12))
+            total += n["n"] * round(n["gain"], 12)
+    assert set(got) == set(expect)
+    for attr, (k, wg) in expect.items():
+        assert got[attr][0] == k
+        assert abs(got[attr][1] - wg) < 1e-6 and abs(got[attr][2] - wg / total) < 1e-9
+    assert abs(sum(v[2] for v in got.values()) - 1.0) < 1e-9
