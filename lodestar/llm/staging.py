@@ -32,6 +32,11 @@ def sampled(df: DataFrame, id_col: str, rows: int) -> DataFrame:
     return df.orderBy(F.xxhash64(id_col), id_col).limit(rows)
 
 
+def held_out(id_col: str = "doc_id") -> Column:
+    """Rows that no model may learn from: a fixed quarter, by a checksum of the id."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that a task holds few texts and results at a time."""
     for batch in batches:
