@@ -40,11 +40,11 @@ def split_words(text: str) -> list[str]:
     return text.split()
 
 
-class WordTokens(dict):
+class WordTokens:
     """Little-endian 32-bit ids of distinct words, as bytes."""
 
     def __init__(self, tokenizer_json: str):
-        super().__init__()
+        self.known: dict[str, bytes] = {}
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
@@ -59,11 +59,11 @@ class WordTokens(dict):
         Words of letters alone go to the tokenizer many at a time and are cut
         apart again; a comma or full stop after letters is a token of its own.
         """
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        new = words.difference(self)
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        new = words.difference(self.known)
         ended = {word for word in new if word[-1] in ",." and word[:-1].isalpha()}
-        parts = ({word[:-1] for word in ended} | (new - ended) | {",", "."}).difference(self)
+        parts = ({word[:-1] for word in ended} | (new - ended) | {",", "."}).difference(self.known)
         letters = [word for word in parts if word.isalpha()]
         rest = list(parts.difference(letters))
         lines = [letters[i:i + WORDS_A_CALL] for i in range(0, len(letters), WORDS_A_CALL)]
@@ -71,13 +71,13 @@ class WordTokens(dict):
             numbers = np.array(coded.ids, "<u4")
             ids, cuts = numbers.tobytes(), [0, *(4 * np.flatnonzero(self.ends_word[numbers]) + 4).tolist()]
             if len(cuts) == len(line) + 1:
-                self.update(zip(line, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
+                self.known.update(zip(line, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
             else:  # the tokenizer takes one of these words apart
                 rest += line
         for word, coded in zip(rest, self._encode(rest)):
-            self[word] = np.array(coded.ids, "<u4").tobytes()
+            self.known[word] = np.array(coded.ids, "<u4").tobytes()
         for word in ended:
-            self[word] = self[word[:-1]] + self[word[-1]]
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
 
     def _encode(self, texts: list[str]) -> list:
         return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -95,12 +95,12 @@ def tokenize(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, place = WordTokens(shared.value), 0
+        words_to_ids, place = WordTokens(shared.value), 0
         end, part = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId()
         for batch in small_batches(batches, 128):
             texts = [split_words(text) for text in batch["text"].to_pylist()]
-            known.learn(set().union(*texts))
-            ids = [b"".join(map(known.__getitem__, words)) + end for words in texts]
+            words_to_ids.learn(set().union(*texts))
+            ids = [b"".join(map(words_to_ids.known.__getitem__, words)) + end for words in texts]
             sizes = np.array([len(x) // 4 for x in ids], np.int64)
             first = place + np.cumsum(sizes) - sizes
             place += int(sizes.sum())
