@@ -68,15 +68,6 @@ def pkcs7_pad(content, block_size: int = AES_BLOCK) -> Column:
     return F.concat(c, pad_bytes)
 
 
-def blocks_of(content, block_size: int = AES_BLOCK) -> Column:
-    """``ARRAY<BINARY>`` of the content's consecutive blocks (per row, no shuffle)."""
-    c = _col(content)
-    n = block_count(c, block_size)
-    return F.transform(F.when(n > 0, F.sequence(F.lit(0).cast("bigint"), n - 1))
-                       .otherwise(F.array().cast("array<bigint>")),
-                       lambda i: F.substring(c, (i * block_size + 1).cast("int"), block_size))
-
-
 def encrypt_column(df: DataFrame, cols, key, mode: str = "GCM") -> DataFrame:
     """Replace each column in ``cols`` by its AES ciphertext."""
     k = key_column(key)

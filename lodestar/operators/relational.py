@@ -119,15 +119,6 @@ def count_by_key(df: DataFrame, keys, name: str = "n") -> DataFrame:
     return df.groupBy(*[_col(k) for k in _names(keys)]).agg(F.count(F.lit(1)).alias(name))
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast only after counting it below ``max_rows``.
-
-    Beyond the limit the frame is returned as is and joins fall back to
-    shuffled strategies.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def sort_by_key(df: DataFrame, keys, position: str | None = None,
                 num_partitions: int | None = None) -> DataFrame:
     """Order by ``keys`` (strings by UTF-8 bytes); optionally number the rows.

@@ -6,7 +6,8 @@
 * aggregation: city rows per district.
 
 Each writes ``key<TAB>value`` lines ordered by the key's UTF-8 bytes into an
-output folder, replacing it on a rerun, and returns the result read back.
+output folder (a new one, or the given one, which a rerun replaces) and
+returns the rows.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from lodestar.functions.scalars import empty_if_null, population_value
 from lodestar.operators import relational as rel
 from lodestar.plans.cities import ENGLISH_OFFICIAL, kept_districts
-from lodestar.session import work_path
+from lodestar.session import fresh_path
 from lodestar.sources.delimited import scan_delimited
 from lodestar.sources.text_sink import read_key_value, sink_key_value
 from lodestar.tables import read_table
@@ -31,7 +32,7 @@ LANGUAGE_COLUMNS = ["country_code", "language", "is_official", "percentage"]
 
 
 def _output(spark: SparkSession, output: str | None, name: str) -> str:
-    return output or work_path(spark, "outputs", name)
+    return output or fresh_path(spark, "outputs", name)
 
 
 def large_city_names(spark: SparkSession, tables: str, output: str | None = None,
@@ -42,7 +43,7 @@ def large_city_names(spark: SparkSession, tables: str, output: str | None = None
     names = rel.select_distinct(city, F.col("v") > threshold, ["name"])
     path = _output(spark, output, "large_city_names")
     sink_key_value(names, path, "name")
-    return read_key_value(spark, path).select(F.col("key").alias("name"))
+    return names
 
 
 LARGE_CITY_NAMES_SQL = r"""
@@ -56,8 +57,7 @@ def city_name_districts(spark: SparkSession, tables: str, output: str | None = N
     kept = kept_districts(read_table(spark, tables, "city"))
     path = _output(spark, output, "city_name_districts")
     sink_key_value(kept, path, "name", "district")
-    return read_key_value(spark, path).select(F.col("key").alias("name"),
-                                              F.col("value").alias("district"))
+    return kept
 
 
 CITY_NAME_DISTRICTS_SQL = """
@@ -71,8 +71,7 @@ def cities_per_district(spark: SparkSession, tables: str, output: str | None = N
     counts = rel.count_by_key(city, "district", "n")
     path = _output(spark, output, "cities_per_district")
     sink_key_value(counts, path, "district", "n")
-    return read_key_value(spark, path).select(F.col("key").alias("district"),
-                                              F.col("value").cast("bigint").alias("n"))
+    return counts
 
 
 CITIES_PER_DISTRICT_SQL = """
@@ -118,6 +117,38 @@ SELECT code, name FROM country WHERE code IN (
 """
 
 
+def city_jobs_from_text(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """The selection, projection and aggregation jobs over city text files.
+
+    Lines hold ``city_id,name,country_code,district,population`` with escaped
+    commas, backslashes and line breaks. Each job writes ``key<TAB>value``
+    lines to its own folder under ``output``. Returns ``job, key, value``.
+    """
+    scanned = scan_delimited(spark, source, CITY_COLUMNS, ",", "\\", line_breaks=True)
+    lines = fresh_path(spark, "staging", "city_fields")
+    scanned.select(F.col("city_id").cast("bigint").alias("city_id"), "name", "district",
+                   population_value("population").alias("population")).write.parquet(lines)
+    city = spark.read.parquet(lines)
+    results = {
+        "selection": rel.select_distinct(city, F.col("population") > 300_000, ["name"])
+        .select(F.col("name").alias("key"), F.lit("").alias("value")),
+        "projection": kept_districts(city).select(F.col("name").alias("key"), F.col("district").alias("value")),
+        "aggregation": rel.count_by_key(city, "district", "n")
+        .select(F.col("district").alias("key"), F.col("n").cast("string").alias("value")),
+    }
+    for job, rows in results.items():
+        sink_key_value(rows, f"{output}/{job}", "key", "value")
+    tagged = [rows.select(F.lit(job).alias("job"), "key", "value") for job, rows in results.items()]
+    return tagged[0].unionByName(tagged[1]).unionByName(tagged[2])
+
+
+CITY_JOBS_FROM_TEXT_SQL = f"""
+SELECT 'selection' AS job, name AS key, '' AS value FROM ({LARGE_CITY_NAMES_SQL})
+UNION ALL SELECT 'projection', name, district FROM ({CITY_NAME_DISTRICTS_SQL})
+UNION ALL SELECT 'aggregation', district, CAST(n AS VARCHAR) FROM ({CITIES_PER_DISTRICT_SQL})
+"""
+
+
 # --------------------------------------------------------------------------- text ingestion
 
 CITY_SCHEMA = T.StructType([
@@ -152,7 +183,7 @@ def ingest_city_text(spark: SparkSession, source: str, table: str, quarantine: s
     and both outputs are cut from that copy.
     """
     parsed = parse_city_lines(spark, source, encoding)
-    staged = work_path(spark, "staging", "city_lines")
+    staged = fresh_path(spark, "staging", "city_lines")
     parsed.write.mode("overwrite").parquet(staged)
     parsed = spark.read.parquet(staged)
     (parsed.filter(F.col("reason").isNotNull()).select("line", "reason")

@@ -92,14 +92,14 @@ def ingest_specimen_text(spark: SparkSession, folders: dict[str, str], table: st
     """Read label-first text folders (one per split), validate, quarantine bad
     lines and write the valid rows as a table; returns the table."""
     from lodestar.sources.delimited import read_lines
-    from lodestar.session import work_path
+    from lodestar.session import fresh_path
     frames = [read_lines(spark, path).select(F.lit(split).alias("split"), "line")
               for split, path in folders.items()]
     lines = frames[0]
     for f in frames[1:]:
         lines = lines.unionByName(f)
     parsed = parse_labeled_lines(lines)
-    staged = work_path(spark, "staging", "specimen_lines")
+    staged = fresh_path(spark, "staging", "specimen_lines")
     parsed.write.mode("overwrite").parquet(staged)
     parsed = spark.read.parquet(staged)
     (parsed.filter(F.col("reason").isNotNull()).select("split", "line", "reason")
@@ -487,3 +487,30 @@ def rules_from_nodes(nodes: DataFrame) -> DataFrame:
                                  lambda s: s["part"]), " AND ").alias("rule"))
     out = leaves.join(rules, "node", "left")
     return out.select("node", F.coalesce("rule", F.lit("true")).alias("rule"), "prediction", "n")
+
+
+def classifier_from_text(spark: SparkSession, train_text: str, test_text: str, n_trees: int = 20, m: int = 10,
+                         seed: int = 42) -> DataFrame:
+    """Train the tree and the forest on a text file set and score another.
+
+    Invalid lines are quarantined. Lines carry no id: the forest draws from
+    their positions in sorted order, so the order of lines and files changes
+    nothing. Returns one row of line counts, correct predictions and accuracy.
+    """
+    from lodestar.operators.relational import sort_by_key
+    from lodestar.session import fresh_path
+    base = fresh_path(spark, "outputs", "classifier_from_text")
+    lines = ingest_specimen_text(spark, {"train": train_text, "test": test_text}, f"{base}/lines",
+                                 f"{base}/quarantine")
+    train = sort_by_key(lines.filter("split = 'train'").select("label", "attributes"), ["label", "attributes"],
+                        position="line_id")
+    tree = forest.tree_fit(train)
+    trees = forest.forest_fit(train, "line_id", n_trees, m, seed)
+    scored = lines.filter("split = 'test'").select(
+        (tree.predict() == F.col("label")).alias("tree"), (trees.predict() == F.col("label")).alias("forest"))
+    counts = scored.agg(F.count("*").alias("n_test"), F.count_if("tree").alias("tree_correct"),
+                        F.count_if("forest").alias("forest_correct"))
+    share = {name: F.when(F.col("n_test") > 0, F.col(f"{name}_correct") / F.col("n_test")).alias(f"{name}_accuracy")
+             for name in ("tree", "forest")}
+    return counts.select(F.lit(train.count()).alias("n_train"), "n_test", "tree_correct", share["tree"],
+                         "forest_correct", share["forest"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lodestar.functions.text import path_normal_form
 from lodestar.operators import encryption as enc
 from lodestar.operators import transfer as tr
-from lodestar.session import work_path
+from lodestar.session import fresh_path
 from lodestar.sources.files import sink_binary_files
 from lodestar.tables import read_table
 
@@ -61,8 +61,14 @@ FROM transfer_session
 
 
 def request_resolution(spark: SparkSession, tables: str) -> DataFrame:
-    """Each request's file version, or why it cannot be served."""
-    resolved = resolved_requests(spark, tables)
+    """Each request's file version, or why it cannot be served.
+
+    Needs no sizes, so no file content is read.
+    """
+    requests = _t(spark, tables, "transfer_request").select("request_id", "session_id", "path", "requested_at")
+    versions = _t(spark, tables, "payload_file").select("path", "file_id", "modified_at",
+                                                        F.lit(None).cast("bigint").alias("n_bytes"))
+    resolved = tr.resolve_requests(requests, versions)
     sessions = _t(spark, tables, "transfer_session").select("session_id", F.lit(True).alias("_known"))
     joined = resolved.join(sessions, "session_id", "left")
     reason = (F.when(F.col("_known").isNull(), F.lit("unknown_session"))
@@ -210,13 +216,12 @@ def serve_requests(spark: SparkSession, tables: str, staging: str, target: str)
     to_send = (decided.filter(F.col("status") == "sent")
                .join(sessions.select("session_id", "_key"), "session_id")
                .join(files, "file_id"))
-    (to_send.select("request_id", "file_id", F.md5("content").alias("expected_md5"),
-                    enc.encrypt("content", F.col("_key")).alias("cipher"))
+    (to_send.select("request_id", "file_id", enc.encrypt("content", F.col("_key")).alias("cipher"))
      .write.mode("overwrite").parquet(staging))
     staged = spark.read.parquet(staging)
     received = (staged.join(decided.select("request_id", "session_id"), "request_id")
                 .join(sessions.select("session_id", "_key"), "session_id")
-                .select("request_id", "file_id", "expected_md5",
+                .select("request_id", "file_id",
                         enc.decrypt("cipher", F.col("_key"), strict=True).alias("content")))
     delivered = received.select(
         F.concat(F.col("request_id").cast("string"), F.lit("/"), F.col("file_id").cast("string"))
@@ -225,7 +230,7 @@ def serve_requests(spark: SparkSession, tables: str, staging: str, target: str)
     written.count()
     checked = written.select(
         F.split("path", "/")[0].cast("bigint").alias("request_id"), "n_bytes", "md5").join(
-        staged.select("request_id", "expected_md5"), "request_id")
+        to_send.select("request_id", F.md5("content").alias("expected_md5")), "request_id")
     bad = checked.filter(F.col("md5") != F.col("expected_md5")).count()
     if bad:
         raise RuntimeError(f"{bad} delivered files do not match their source")
@@ -236,7 +241,7 @@ def serve_requests(spark: SparkSession, tables: str, staging: str, target: str)
 
 def encrypted_file_transfer(spark: SparkSession, tables: str) -> DataFrame:
     """Serve every request through the encrypted transfer job."""
-    base = work_path(spark, "outputs", "encrypted_file_transfer")
+    base = fresh_path(spark, "outputs", "encrypted_file_transfer")
     return serve_requests(spark, tables, base + "/staged_ciphertext", base + "/delivered")
 
 
@@ -255,3 +260,39 @@ SELECT request_id,
             THEN (SELECT md5(content) FROM payload_file p WHERE p.file_id = j.file_id) END AS md5
 FROM j
 """
+
+
+def resend_plan(spark: SparkSession, tables: str, plan: str, unsendable: str) -> DataFrame:
+    """The encrypted blocks that unfinished transfers still need, in order.
+
+    Writes ``request_id, block_no, n_bytes, cipher_hex`` to ``plan``, each
+    request's blocks together and in order, and to ``unsendable`` the
+    unfinished requests whose session is unknown or has no valid key. Neither
+    holds plaintext or keys. Blocks are encrypted one by one; a full block is
+    not padded. Returns the plan read back.
+    """
+    requests = resolved_requests(spark, tables).select("request_id", "session_id", "file_id")
+    keys = _t(spark, tables, "transfer_session").select(
+        "session_id", F.when(enc.valid_hex_key("key_hex"), F.unhex("key_hex")).alias("key"))
+    ranges = missing_block_ranges(spark, tables).join(requests, "request_id").join(keys, "session_id", "left")
+    ranges.filter("key is null").select("request_id", "session_id").distinct().write.mode("overwrite").parquet(
+        unsendable)
+    contents = _t(spark, tables, "payload_file").select("file_id", "content")
+    cut = F.transform(F.sequence("first_block", "last_block"), lambda i: F.struct(
+        i.cast("int").alias("block_no"),
+        F.substring("content", (i * enc.AES_BLOCK + 1).cast("int"), F.lit(enc.AES_BLOCK)).alias("block")))
+    blocks = (ranges.filter("key is not null").join(contents, "file_id")
+              .select("request_id", "key", F.explode(cut).alias("b")).select("request_id", "key", "b.*"))
+    # The cipher always pads; the padding of a full block is a block of its own.
+    cipher = F.substring(enc.encrypt("block", F.col("key"), "ECB"), 1, enc.AES_BLOCK)
+    (blocks.select("request_id", "block_no", F.length("block").alias("n_bytes"),
+                   F.lower(F.hex(cipher)).alias("cipher_hex"))
+     .repartition("request_id").sortWithinPartitions("request_id", "block_no")
+     .write.mode("overwrite").parquet(plan))
+    return spark.read.parquet(plan)
+
+
+def transfer_resend_plan(spark: SparkSession, tables: str) -> DataFrame:
+    """What to send again so that every stopped transfer resumes."""
+    base = fresh_path(spark, "outputs", "transfer_resend_plan")
+    return resend_plan(spark, tables, f"{base}/plan", f"{base}/unsendable")

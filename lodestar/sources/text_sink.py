@@ -37,4 +37,4 @@ def read_key_value(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
     return lines.select("line",
                         F.regexp_extract("line", r"^([^\t]*)\t", 1).alias("key"),
-                        F.regexp_extract("line", r"^[^\t]*\t(.*)\z", 1).alias("value"))
+                        F.regexp_extract("line", r"(?s)^[^\t]*\t(.*)\z", 1).alias("value"))
