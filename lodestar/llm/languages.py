@@ -7,7 +7,6 @@ saw only these languages.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
@@ -41,7 +40,9 @@ FAMILIES = {
 }
 FAMILY_OF = {language: family for family, languages in FAMILIES.items() for language in languages.split()}
 
-_letter = re.compile(r"[^\W\d_]").search
+
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
 
 
 class Machine(NamedTuple):
@@ -110,7 +111,7 @@ def _vote(names: list[str], machines: list[Machine], row: np.ndarray) -> tuple[s
 
 def predict(text: str, model: LanguageModel) -> tuple[str, float]:
     """Language and score of a text; ``und`` with score 0 if it has no letter."""
-    if not model.families or not _letter(text):
+    if not model.families or not has_letter(text):
         return UNKNOWN, 0.0
     row = features(text)
     family, family_score = _vote(list(model.families), model.between, row)
@@ -148,7 +149,7 @@ def learn_languages(docs: DataFrame, rows: int = SAMPLE_ROWS, id_col: str = "doc
               .withColumn("_place", place).filter(F.col("_place") <= rows).select(id_col))
     samples = (docs.join(F.broadcast(chosen), id_col, "left_semi").orderBy(id_col)
                .select(text_of(text_col), F.col(lang_col)).collect())
-    return train([(text, language) for text, language in samples if language is not None and _letter(text)])
+    return train([(text, language) for text, language in samples if language is not None and has_letter(text)])
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
