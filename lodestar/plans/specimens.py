@@ -11,12 +11,12 @@ Constants ending in ``_SQL`` state results in plain SQL over a view named
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators import evaluation, forest, label_stats
 from lodestar.operators.sampling import bootstrap_sample, feature_subspace
-from lodestar.operators.trees import TreeModel
+from lodestar.operators.trees import TreeModel, grow
 from lodestar.tables import read_table
 
 N_ATTRIBUTES = 22
@@ -420,6 +420,41 @@ def tree_depth_sweep(spark: SparkSession, tables: str, depths=range(0, 9)) -> Da
         rows, "max_depth int, n_nodes long, n_test long, n_correct long, accuracy double")
 
 
+def select_depth(train: DataFrame, test: DataFrame, depths=range(0, 11), row_id: str = "specimen_id",
+                 folds: int = 5) -> DataFrame:
+    """Choose a tree's depth limit by cross-validation on ``train`` alone.
+
+    A row's fold is the remainder of its id. One growth serves everything: tree
+    ``k`` grows without fold ``k``, the last tree on all rows, and shallower
+    trees are the deepest ones cut. Returns one row per depth; the chosen one
+    (most correct rows, then the smallest depth) has the accuracy on ``test``.
+    """
+    depths = list(depths)
+    fold = F.pmod(F.col(row_id), F.lit(folds)).cast("int")
+    trees = F.filter(F.sequence(F.lit(0), F.lit(folds)), lambda k: k != fold)
+    grown = grow(train.select("label", "attributes", F.explode(trees).alias("tree_id")), max_depth=max(depths))
+
+    def correct(depth: int, tree: Column) -> Column:
+        place = F.array_position(F.array(*[F.lit(k) for k in grown.tree_ids]), tree).cast("int") - 1
+        return F.get(grown.truncated(depth).tree_predictions(), place) == F.col("label")
+
+    if not grown.nodes:
+        counts, n_train = [0] * len(depths), 0
+    else:
+        *counts, n_train = train.agg(*[F.count_if(correct(k, fold)) for k in depths], F.count("*")).first()
+    chosen = depths[counts.index(max(counts))]
+    accuracy = test.agg(F.avg(correct(chosen, F.lit(folds)).cast("double"))).first()[0] if n_train else None
+    return train.sparkSession.createDataFrame(
+        [(k, n, n / n_train if n_train else None, k == chosen, accuracy if k == chosen else None)
+         for k, n in zip(depths, counts)],
+        "max_depth int, cv_correct long, cv_accuracy double, chosen boolean, test_accuracy double")
+
+
+def tree_depth_selection(spark: SparkSession, tables: str) -> DataFrame:
+    """The tree's depth limit chosen by cross-validation, and its test accuracy."""
+    return select_depth(_train(spark, tables), _test(spark, tables))
+
+
 def forest_size_sweep(spark: SparkSession, tables: str, sizes=(1, 5, 10, 20),
                       m: int = DEFAULT_M, seed: int = DEFAULT_SEED) -> DataFrame:
     """Test accuracy of the first ``k`` trees of one seeded forest, per ``k``."""

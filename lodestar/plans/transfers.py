@@ -296,3 +296,73 @@ def transfer_resend_plan(spark: SparkSession, tables: str) -> DataFrame:
     """What to send again so that every stopped transfer resumes."""
     base = fresh_path(spark, "outputs", "transfer_resend_plan")
     return resend_plan(spark, tables, f"{base}/plan", f"{base}/unsendable")
+
+
+def resume_transfers(spark: SparkSession, tables: str, folder: str) -> DataFrame:
+    """Send what stopped transfers still lack, and write the completed files.
+
+    The sending end stages the encrypted missing blocks under ``folder/plan``.
+    The receiving end decrypts them, joins them with the blocks it holds and
+    writes each file as ``<request_id>/<file_id>`` under ``folder/received/intact``,
+    or under ``folder/received/differing`` when a held block was wrong. Of
+    differing copies of a held block, the one sent first counts (then received
+    first, then the lowest bytes). A rerun with the same ``folder`` after a
+    stop replaces the same files.
+    """
+    plan = resend_plan(spark, tables, f"{folder}/plan", f"{folder}/unsendable")
+    keys = _t(spark, tables, "transfer_session").select("session_id", F.unhex("key_hex").alias("key"))
+    resent_counts = plan.groupBy("request_id").agg(F.count("*").alias("n_resent"))
+    resumed = (resolved_requests(spark, tables).select("request_id", "session_id", "file_id", "n_bytes")
+               .join(resent_counts, "request_id"))
+
+    # The cipher expects padding, which full blocks travel without: add the padding block back.
+    cipher = F.unhex("cipher_hex")
+    padding = enc.encrypt(F.lit(b""), F.col("key"), "ECB")
+    sealed = F.when(F.col("n_bytes") == enc.AES_BLOCK, F.concat(cipher, padding)).otherwise(cipher)
+    resent = (plan.join(resumed.select("request_id", "session_id"), "request_id").join(keys, "session_id")
+              .select("request_id", "block_no", enc.decrypt(sealed, F.col("key"), "ECB", strict=True).alias("block")))
+
+    first_copy = F.min(F.struct("sent_at", "received_at", "block"))["block"]
+    held = (_t(spark, tables, "received_block").join(resumed.select("request_id", "n_bytes"), "request_id")
+            .filter((F.col("block_no") >= 0) & (F.col("block_no").cast("long") * enc.AES_BLOCK < F.col("n_bytes")))
+            .groupBy("request_id", "block_no").agg(first_copy.alias("block")))
+
+    wanted = _t(spark, tables, "payload_file").select("file_id", F.sha2("content", 256).alias("wanted"))
+    joined = (enc.block_assemble(held.unionByName(resent), "request_id")
+              .join(resumed.select("request_id", "file_id"), "request_id").join(wanted, "file_id"))
+    place = F.when(F.sha2("content", 256) == F.col("wanted"), "intact").otherwise("differing")
+    files = joined.select(F.concat_ws("/", place, F.col("request_id").cast("string"), F.col("file_id").cast("string"))
+                          .alias("path"), "content")
+    sink_binary_files(files, f"{folder}/received").write.mode("overwrite").parquet(f"{folder}/written")
+
+    part = F.split("path", "/")
+    written = spark.read.parquet(f"{folder}/written").select(
+        part[1].cast("long").alias("request_id"), "n_bytes", "md5", (part[0] == "intact").alias("intact"))
+    held_counts = held.groupBy("request_id").agg(F.count("*").alias("n_held"))
+    return (written.join(resent_counts, "request_id").join(held_counts, "request_id", "left")
+            .select("request_id", F.coalesce("n_held", F.lit(0).cast("long")).alias("n_held"), "n_resent", "n_bytes",
+                    "md5", "intact"))
+
+
+def transfer_resume(spark: SparkSession, tables: str) -> DataFrame:
+    """Resume every stopped transfer: blocks held and resent, and whether the file is right."""
+    return resume_transfers(spark, tables, fresh_path(spark, "outputs", "transfer_resume"))
+
+
+TRANSFER_RESUME_SQL = f"""
+WITH {_RESOLVED_SQL},
+wanted AS (
+  SELECT r.request_id, hex(f.content) AS content, unnest(range(CAST(ceil(r.n_bytes / 16) AS BIGINT))) AS block_no
+  FROM resolved r JOIN transfer_session s USING (session_id) JOIN payload_file f ON f.file_id = r.file_id
+  WHERE regexp_full_match(s.key_hex, '[0-9a-fA-F]{{32}}')),
+held AS (
+  SELECT DISTINCT ON (request_id, block_no) request_id, block_no, hex(block) AS block FROM received_block
+  ORDER BY request_id, block_no, sent_at, received_at, hex(block)),
+joined AS (
+  SELECT request_id, count(block) AS n_held, count(*) - count(block) AS n_resent, any_value(content) AS content,
+         string_agg(coalesce(block, substr(content, block_no * 32 + 1, 32)), '' ORDER BY block_no) AS bytes
+  FROM wanted LEFT JOIN held USING (request_id, block_no) GROUP BY request_id)
+SELECT request_id, n_held, n_resent, CAST(length(bytes) / 2 AS BIGINT) AS n_bytes, md5(unhex(bytes)) AS md5,
+       bytes = content AS intact
+FROM joined WHERE n_resent > 0
+"""

@@ -98,6 +98,24 @@ def test_encrypted_copy_and_wrong_key(spark, scratch):
     assert wrong.count() == 0
 
 
+def test_sync_sends_only_what_differs(spark, scratch):
+    def write(folder, files):
+        sink_binary_files(spark.createDataFrame(files, "path string, content binary"), folder).count()
+
+    source, target, staging = (os.path.join(scratch, name) for name in ("source", "target", "staging"))
+    write(source, [("same", b"1"), ("changed", b"new"), ("d/added", b"3"), ("d/.empty", b"")])
+    write(target, [("same", b"1"), ("changed", b"old"), ("own", b"4")])
+    actions = {"same": "unchanged", "changed": "updated", "d/added": "added", "d/.empty": "added", "own": "unchanged"}
+    got = payloads.encrypted_sync(spark, source, staging, target, payloads.FIPS_KEY_HEX).collect()
+    assert {r["path"]: r["action"] for r in got} == actions
+    assert {r["path"]: r["md5"] for r in got if r["path"] != "own"} == \
+        {r["path"]: r["md5"] for r in scan_file_tree(spark, source).collect()}
+    sent = spark.read.parquet(f"{staging}/ciphertext")
+    assert sent.columns == ["path", "cipher"] and sent.count() == 3
+    again = payloads.encrypted_sync(spark, source, staging, target, payloads.FIPS_KEY_HEX).collect()
+    assert {r["action"] for r in again} == {"unchanged"} and len(again) == 5
+
+
 def test_current_files_merge_is_idempotent_and_order_free(spark, scratch):
     import datetime as dt
     t = dt.datetime(2025, 6, 1)
@@ -135,8 +153,9 @@ def test_block_stream_handles_late_and_repeated_blocks(spark, scratch):
     t = dt.datetime(2026, 3, 1, 10, 59)
     schema = "request_id long, block_no int, block binary, sent_at timestamp_ntz, received_at timestamp_ntz"
     data = b"0123456789abcdefXYZ"
-    rows1 = [(7, 1, data[16:], t, t), (8, 1, b"z", t, t)]
-    rows2 = [(7, 0, data[:16], t, t + dt.timedelta(hours=3)), (7, 1, data[16:], t, t)]
+    # Of the two copies of request 9, alike in time, the lower bytes count although they are longer.
+    rows1 = [(7, 1, data[16:], t, t), (8, 1, b"z", t, t), (9, 0, b"\xff", t, t)]
+    rows2 = [(7, 0, data[:16], t, t + dt.timedelta(hours=3)), (7, 1, data[16:], t, t), (9, 0, b"aaa", t, t)]
     folders = streams.StreamFolders(os.path.join(scratch, "src"), os.path.join(scratch, "ck"),
                                     os.path.join(scratch, "res"))
     for rows in (rows1, rows2):
@@ -144,7 +163,8 @@ def test_block_stream_handles_late_and_repeated_blocks(spark, scratch):
         streams.run(streams.assembled_transfers(spark, folders, spark.createDataFrame(rows, schema).schema))
     got = {r["request_id"]: (r["n_blocks"], r["n_bytes"], r["contiguous"], r["md5"])
            for r in streams.assembled_transfers_result(spark, folders).collect()}
-    assert got == {7: (2, 19, True, hashlib.md5(data).hexdigest()), 8: (1, 1, False, None)}
+    assert got == {7: (2, 19, True, hashlib.md5(data).hexdigest()), 8: (1, 1, False, None),
+                   9: (1, 3, True, hashlib.md5(b"aaa").hexdigest())}
 
 
 def test_result_log_snapshots_keep_the_same_table(spark, scratch):

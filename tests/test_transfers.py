@@ -9,6 +9,7 @@ import os
 import pytest
 
 from lodestar.plans import transfers
+from lodestar.sources.files import scan_file_tree
 
 T0 = dt.datetime(2026, 3, 1, 12, 0)
 CONTENT_V1 = bytes(range(80))            # 5 blocks
@@ -89,3 +90,28 @@ def test_encrypted_transfer_serves_only_valid_sessions(spark, tables):
     assert got[14][0] == "bad_key" and got[18][0] == "bad_key"
     assert got[15][0] == "unknown_session"
     assert got[12][0] == got[16][0] == got[17][0] == "no_file"
+
+
+def test_stopped_transfers_resume(spark, tables):
+    # Made up: request 20 holds a wrong block 0 (the copy sent first counts), request 21 holds nothing.
+    late = dt.timedelta(minutes=5)
+    spark.createDataFrame([(20, 100, "a/file", T0), (21, 100, "a/file", T0 + dt.timedelta(days=2))],
+                          "request_id long, session_id long, path string, requested_at timestamp_ntz") \
+        .write.mode("append").parquet(os.path.join(tables, "transfer_request.parquet"))
+    spark.createDataFrame([(20, 0, b"not the content!", T0, T0 + late), (20, 0, CONTENT_V1[:16], T0 + late, T0)],
+                          "request_id long, block_no int, block binary, sent_at timestamp_ntz, "
+                          "received_at timestamp_ntz") \
+        .write.mode("append").parquet(os.path.join(tables, "received_block.parquet"))
+    wrong = b"not the content!" + CONTENT_V1[16:]
+    expected = {10: (2, 3, 80, hashlib.md5(CONTENT_V1).hexdigest(), True),
+                20: (1, 4, 80, hashlib.md5(wrong).hexdigest(), False),
+                21: (0, 3, len(CONTENT_V2), hashlib.md5(CONTENT_V2).hexdigest(), True)}
+    folder = os.path.join(tables, "resumed")
+    for _ in range(2):  # a rerun replaces the same files
+        rows = transfers.resume_transfers(spark, tables, folder).collect()
+        assert {r["request_id"]: tuple(r)[1:] for r in rows} == expected and len(rows) == 3
+        files = {r["path"]: r["md5"] for r in scan_file_tree(spark, os.path.join(folder, "received")).collect()}
+        assert files == {"intact/10/1": expected[10][3], "differing/20/1": expected[20][3],
+                         "intact/21/2": expected[21][3]}
+    staged = spark.read.parquet(os.path.join(folder, "plan"))
+    assert staged.columns == ["request_id", "block_no", "n_bytes", "cipher_hex"]

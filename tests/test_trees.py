@@ -123,6 +123,40 @@ def test_children_sum_to_parent_and_depth_sweep_cuts(spark, tiny_tables):
     assert _table(model.truncated(2)) == _table(specimens.fit_tree(train, 2))
 
 
+def _predicted(nodes, attributes):
+    at, path = {n["node"]: n for n in nodes}, ""
+    while at[path]["attr"] is not None:
+        path += "L" if attributes[at[path]["attr"]] == at[path]["val"] else "R"
+    return at[path]["prediction"]
+
+
+def test_depth_is_chosen_by_cross_validation(spark, tiny_tables):
+    train, test = (specimens.specimen_rows(spark, tiny_tables, (split,)).orderBy("specimen_id").limit(150)
+                   for split in ("train", "test"))
+    rows = [(r["specimen_id"] % 5, r["label"], tuple(r["attributes"])) for r in train.collect()]
+    correct = []
+    for depth in range(4):
+        trees = [brute_tree([(lab, a, 1) for fold, lab, a in rows if fold != k], depth) for k in range(5)]
+        correct.append(sum(_predicted(trees[fold], a) == lab for fold, lab, a in rows))
+    best = correct.index(max(correct))
+    tree = brute_tree([(lab, a, 1) for _, lab, a in rows], best)
+    unseen = test.collect()
+    accuracy = sum(_predicted(tree, r["attributes"]) == r["label"] for r in unseen) / len(unseen)
+    got = [tuple(r) for r in specimens.select_depth(train, test, range(4)).orderBy("max_depth").collect()]
+    assert got == [(k, n, n / len(rows), k == best, pytest.approx(accuracy) if k == best else None)
+                   for k, n in enumerate(correct)]
+
+
+def test_depth_selection_without_enough_rows(spark):
+    rows = spark.createDataFrame([(5, "e", ["a"]), (10, "p", ["b"])], "specimen_id long, label string, "
+                                                                      "attributes array<string>")
+    # All rows share a fold, so no tree can vote on them; the full tree still exists.
+    got = specimens.select_depth(rows, rows, range(2)).orderBy("max_depth").collect()
+    assert [tuple(r) for r in got] == [(0, 0, 0.0, True, 0.5), (1, 0, 0.0, False, None)]
+    none = specimens.select_depth(rows.limit(0), rows, range(2)).orderBy("max_depth").collect()
+    assert [tuple(r) for r in none] == [(0, 0, None, True, None), (1, 0, None, False, None)]
+
+
 def test_unseen_values_go_right(spark):
     model = grow(_records(spark, ODD_ROWS))
     score = spark.createDataFrame([(["z", "z", "z"],)], "attributes array<string>")
