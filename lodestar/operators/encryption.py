@@ -70,11 +70,7 @@ def pkcs7_pad(content, block_size: int = AES_BLOCK) -> Column:
 
 def encrypt_column(df: DataFrame, cols, key, mode: str = "GCM") -> DataFrame:
     """Replace each column in ``cols`` by its AES ciphertext."""
-    k = key_column(key)
-    padding = "PKCS" if mode.upper() == "ECB" else "DEFAULT"
-    for c in [cols] if isinstance(cols, str) else cols:
-        df = df.withColumn(c, F.aes_encrypt(F.col(c), k, F.lit(mode.upper()), F.lit(padding)))
-    return df
+    return df.withColumns({c: encrypt(c, key, mode) for c in ([cols] if isinstance(cols, str) else cols)})
 
 
 def encrypt(content, key, mode: str = "GCM") -> Column:
@@ -91,9 +87,7 @@ def decrypt(cipher, key, mode: str = "GCM", strict: bool = False) -> Column:
 
 def decrypt_column(df: DataFrame, cols, key, mode: str = "GCM", strict: bool = False) -> DataFrame:
     """Replace each column in ``cols`` by its plaintext (NULL on failure)."""
-    for c in [cols] if isinstance(cols, str) else cols:
-        df = df.withColumn(c, decrypt(F.col(c), key, mode, strict))
-    return df
+    return df.withColumns({c: decrypt(c, key, mode, strict) for c in ([cols] if isinstance(cols, str) else cols)})
 
 
 def block_assemble(blocks: DataFrame, id_col: str, block_no: str = "block_no",

@@ -13,7 +13,6 @@ the session runs in local mode and the setting is absent.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -87,14 +86,3 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused location under the shared folder."""
     return work_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}") if parts \
         else work_path(spark, uuid.uuid4().hex[:12])
-
-
-def local_path(path: str) -> str | None:
-    """The POSIX path behind a ``file:`` URI or bare path, else ``None``."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -41,6 +41,15 @@ def test_wrong_key_gives_null_not_garbage(spark):
     assert row["x"] is None
 
 
+def test_columns_are_replaced_by_ciphertext_and_back(spark):
+    rows = [(1, b"alpha", b""), (2, None, b"beta")]
+    plain = spark.createDataFrame(rows, "id int, a binary, b binary")
+    cipher = enc.encrypt_column(plain, ["a", "b"], payloads.FIPS_KEY_HEX)
+    assert cipher.columns == plain.columns and cipher.filter("length(b) = 0 or id = 2 and a is not null").count() == 0
+    back = enc.decrypt_column(cipher, ["a", "b"], payloads.FIPS_KEY_HEX).orderBy("id").collect()
+    assert [(r["id"], r["a"] and bytes(r["a"]), bytes(r["b"])) for r in back] == rows
+
+
 def test_blocks_split_and_reassemble_in_any_order(spark):
     contents = [(1, b""), (2, b"a" * 16), (3, bytes(range(40)))]
     files = spark.createDataFrame(contents, "file_id long, content binary")
