@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import evaluation, forest, label_stats
 from lodestar.operators.sampling import bootstrap_sample, feature_subspace
-from lodestar.operators.trees import TreeModel, grow
+from lodestar.operators.tree_model import TreeModel, with_predictions
+from lodestar.operators.trees import grow
 from lodestar.tables import read_table
 
 N_ATTRIBUTES = 22
@@ -328,7 +329,7 @@ def _scored(model: TreeModel, test: DataFrame) -> DataFrame:
 def specimen_tree_fit(spark: SparkSession, tables: str, max_depth: int | None = None) -> DataFrame:
     """The decision tree grown on the training rows, as a node table."""
     model = fit_tree(_train(spark, tables), max_depth)
-    return model.node_table(spark).drop("tree_id")
+    return model.node_table().drop("tree_id")
 
 
 def specimen_tree_predict(spark: SparkSession, tables: str) -> DataFrame:
@@ -340,7 +341,7 @@ def specimen_tree_predict(spark: SparkSession, tables: str) -> DataFrame:
 def specimen_forest_fit(spark: SparkSession, tables: str, n_trees: int = DEFAULT_TREES,
                         m: int = DEFAULT_M, seed: int = DEFAULT_SEED) -> DataFrame:
     """All trees of the random forest as one node table."""
-    return fit_forest(_train(spark, tables), n_trees, m, seed).node_table(spark)
+    return fit_forest(_train(spark, tables), n_trees, m, seed).node_table()
 
 
 def specimen_forest_predict(spark: SparkSession, tables: str, n_trees: int = DEFAULT_TREES,
@@ -410,12 +411,13 @@ def tree_depth_sweep(spark: SparkSession, tables: str, depths=range(0, 9)) -> Da
     """
     depths = list(depths)
     full = fit_tree(_train(spark, tables), max(depths))
-    models = {k: full.truncated(k) for k in depths}
-    test = _test(spark, tables)
-    correct = [F.count_if(models[k].predict() == F.col("label")).alias(f"c{k}") for k in depths]
-    row = test.agg(F.count(F.lit(1)).alias("n"), *correct).first()
-    rows = [(k, len(models[k].nodes), row["n"], row[f"c{k}"],
-             (row[f"c{k}"] / row["n"]) if row["n"] else None) for k in depths]
+    label = full.predictions_by_depth(depths)
+    right = F.transform("predicted", lambda p: F.coalesce(p == F.col("label"), F.lit(False)))
+    found = (_test(spark, tables).select("label", label.alias("predicted")).select(right.alias("right"))
+             .agg(F.count("*").alias("n"), *[F.count_if(F.col("right")[i]) for i in range(len(depths))]).first())
+    sizes = full.nodes.agg(*[F.count_if(F.length("node") <= k) for k in depths]).first()
+    rows = [(k, size, found["n"], correct, correct / found["n"] if found["n"] else None)
+            for k, size, correct in zip(depths, sizes, found[1:])]
     return spark.createDataFrame(
         rows, "max_depth int, n_nodes long, n_test long, n_correct long, accuracy double")
 
@@ -431,19 +433,18 @@ def select_depth(train: DataFrame, test: DataFrame, depths=range(0, 11), row_id:
     """
     depths = list(depths)
     fold = F.pmod(F.col(row_id), F.lit(folds)).cast("int")
-    trees = F.filter(F.sequence(F.lit(0), F.lit(folds)), lambda k: k != fold)
-    grown = grow(train.select("label", "attributes", F.explode(trees).alias("tree_id")), max_depth=max(depths))
-
-    def correct(depth: int, tree: Column) -> Column:
-        place = F.array_position(F.array(*[F.lit(k) for k in grown.tree_ids]), tree).cast("int") - 1
-        return F.get(grown.truncated(depth).tree_predictions(), place) == F.col("label")
-
-    if not grown.nodes:
-        counts, n_train = [0] * len(depths), 0
-    else:
-        *counts, n_train = train.agg(*[F.count_if(correct(k, fold)) for k in depths], F.count("*")).first()
+    draws = F.transform(F.filter(F.sequence(F.lit(0), F.lit(folds)), lambda k: k != fold),
+                        lambda k: F.struct(k.alias("tree_id"), F.lit(1).cast("long").alias("weight")))
+    grown = grow(train.select("label", "attributes", draws.alias("draws")), max_depth=max(depths))
+
+    # Every row walks one tree once: the one grown without its fold.
+    held_back = train.select("label", grown.predictions_by_depth(depths, tree=fold).alias("predicted"))
+    *counts, n_train = held_back.agg(*[F.count_if(F.col("predicted")[i] == F.col("label")) for i in range(len(depths))],
+                                     F.count("*")).first()
     chosen = depths[counts.index(max(counts))]
-    accuracy = test.agg(F.avg(correct(chosen, F.lit(folds)).cast("double"))).first()[0] if n_train else None
+    final = F.get(grown.predictions_by_depth([chosen], tree=folds), F.lit(0)).alias("predicted")
+    accuracy = (test.select("label", final).agg(F.avg((F.col("predicted") == F.col("label")).cast("double"))).first()[0]
+                if n_train else None)
     return train.sparkSession.createDataFrame(
         [(k, n, n / n_train if n_train else None, k == chosen, accuracy if k == chosen else None)
          for k, n in zip(depths, counts)],
@@ -461,9 +462,9 @@ def forest_size_sweep(spark: SparkSession, tables: str, sizes=(1, 5, 10, 20),
     sizes = list(sizes)
     full = fit_forest(_train(spark, tables), max(sizes), m, seed)
     test = _test(spark, tables)
-    correct = [F.count_if(full.first_trees(k).predict() == F.col("label")).alias(f"c{k}")
-               for k in sizes]
-    row = test.agg(F.count(F.lit(1)).alias("n"), *correct).first()
+    trees = F.col("_trees")
+    correct = [F.count_if(full.majority(F.slice(trees, 1, k)) == F.col("label")).alias(f"c{k}") for k in sizes]
+    row = with_predictions(full, test, "_trees").agg(F.count(F.lit(1)).alias("n"), *correct).first()
     rows = [(k, row["n"], row[f"c{k}"], (row[f"c{k}"] / row["n"]) if row["n"] else None)
             for k in sizes]
     return spark.createDataFrame(rows, "n_trees int, n_test long, n_correct long, accuracy double")
@@ -490,7 +491,7 @@ def forest_feature_importance(spark: SparkSession, tables: str, n_trees: int = D
     Computed from the node table only (one row per node, the model's size),
     so its one-partition total is over a bounded table.
     """
-    nodes = fit_forest(_train(spark, tables), n_trees, m, seed).node_table(spark, gain_places=12)
+    nodes = fit_forest(_train(spark, tables), n_trees, m, seed).node_table(gain_places=12)
     return importance_from_nodes(nodes)
 
 
@@ -500,7 +501,7 @@ def tree_rules_export(spark: SparkSession, tables: str) -> DataFrame:
     Built from the node table by joining each leaf's path prefixes to the
     inner nodes they name, then ordering the steps.
     """
-    nodes = fit_tree(_train(spark, tables)).node_table(spark).drop("tree_id")
+    nodes = fit_tree(_train(spark, tables)).node_table().drop("tree_id")
     return rules_from_nodes(nodes)
 
 
@@ -515,8 +516,8 @@ def rules_from_nodes(nodes: DataFrame) -> DataFrame:
     parts = steps.join(inner, "prefix").select(
         "node", "k",
         F.concat(F.lit("a"), F.col("a").cast("string"),
-                 F.when(F.col("dir") == "L", F.lit(" = ")).otherwise(F.lit(" != ")),
-                 F.col("v")).alias("part"))
+                 F.when(F.col("v").isNull(), F.when(F.col("dir") == "L", " IS NULL").otherwise(" IS NOT NULL"))
+                 .otherwise(F.concat(F.when(F.col("dir") == "L", " = ").otherwise(" != "), "v"))).alias("part"))
     rules = parts.groupBy("node").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("k", "part"))),
                                  lambda s: s["part"]), " AND ").alias("rule"))
@@ -541,8 +542,9 @@ def classifier_from_text(spark: SparkSession, train_text: str, test_text: str, n
                         position="line_id")
     tree = forest.tree_fit(train)
     trees = forest.forest_fit(train, "line_id", n_trees, m, seed)
-    scored = lines.filter("split = 'test'").select(
-        (tree.predict() == F.col("label")).alias("tree"), (trees.predict() == F.col("label")).alias("forest"))
+    scored = forest.tree_predict(trees, forest.tree_predict(tree, lines.filter("split = 'test'"), "by_tree"), "by_forest")
+    scored = scored.select((F.col("by_tree") == F.col("label")).alias("tree"),
+                           (F.col("by_forest") == F.col("label")).alias("forest"))
     counts = scored.agg(F.count("*").alias("n_test"), F.count_if("tree").alias("tree_correct"),
                         F.count_if("forest").alias("forest_correct"))
     share = {name: F.when(F.col("n_test") > 0, F.col(f"{name}_correct") / F.col("n_test")).alias(f"{name}_accuracy")

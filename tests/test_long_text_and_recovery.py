@@ -124,5 +124,5 @@ def test_rows_of_unequal_length_give_one_tree(spark):
             ("e", ["z"]), ("p", ["z", "q"])]
     records = spark.createDataFrame(rows, "label string, attributes array<string>")
     grown = [sorted((n["node"], n["attr"] if n["attr"] is not None else -1, n["val"] or "", n["prediction"], n["n"])
-                    for n in trees.grow(records, local_rows=limit).nodes) for limit in (0, 100_000)]
+                    for n in trees.grow(records, local_rows=limit).nodes.collect()) for limit in (0, 100_000)]
     assert grown[0] == grown[1]

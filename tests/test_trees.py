@@ -8,9 +8,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from lodestar.operators import label_stats
+from lodestar.operators import forest, label_stats, tree_model, trees
 from lodestar.operators.sampling import bootstrap_sample, feature_subspace
-from lodestar.operators.trees import TreeModel, grow
+from lodestar.operators.tree_model import TreeModel
+from lodestar.operators.trees import grow
 from lodestar.plans import specimens
 
 
@@ -61,7 +62,7 @@ def brute_tree(rows, max_depth=None):
 def _table(model: TreeModel):
     return sorted(((n["tree_id"], n["node"], n["attr"], n["val"],
                     None if n["gain"] is None else round(n["gain"], 6), n["prediction"], n["n"])
-                   for n in model.nodes), key=repr)
+                   for n in model.nodes.collect()), key=repr)
 
 
 def _brute_table(nodes):
@@ -101,22 +102,21 @@ def test_tree_matches_brute_force_on_stored_rows(spark, tiny_tables, depth, loca
 
 def test_local_and_distributed_growth_agree_on_a_forest(spark, tiny_tables):
     train = specimens.specimen_rows(spark, tiny_tables, ("train",))
-    from lodestar.operators import trees
-    saved = trees.LOCAL_ROWS_LIMIT
+    saved = trees.LOCAL_ROWS
     try:
-        trees.LOCAL_ROWS_LIMIT = 0
+        trees.LOCAL_ROWS = 0
         spread = specimens.fit_forest(train, n_trees=3, m=6, seed=5)
-        trees.LOCAL_ROWS_LIMIT = 400
+        trees.LOCAL_ROWS = 400
         mixed = specimens.fit_forest(train, n_trees=3, m=6, seed=5)
     finally:
-        trees.LOCAL_ROWS_LIMIT = saved
+        trees.LOCAL_ROWS = saved
     assert _table(spread) == _table(mixed)
 
 
 def test_children_sum_to_parent_and_depth_sweep_cuts(spark, tiny_tables):
     train = specimens.specimen_rows(spark, tiny_tables, ("train",))
     model = specimens.fit_tree(train)
-    by_node = {n["node"]: n for n in model.nodes}
+    by_node = {n["node"]: n for n in model.nodes.collect()}
     for path, n in by_node.items():
         if n["attr"] is not None:
             assert by_node[path + "L"]["n"] + by_node[path + "R"]["n"] == n["n"]
@@ -162,7 +162,7 @@ def test_unseen_values_go_right(spark):
     score = spark.createDataFrame([(["z", "z", "z"],)], "attributes array<string>")
     walked = score.select(model.predict().alias("p")).first()["p"]
     node = ""
-    by_node = {n["node"]: n for n in model.nodes}
+    by_node = {n["node"]: n for n in model.nodes.collect()}
     while by_node[node]["attr"] is not None:
         node += "R"
     assert walked == by_node[node]["prediction"]
@@ -171,18 +171,18 @@ def test_unseen_values_go_right(spark):
 def test_balanced_xor_is_one_leaf(spark):
     rows = [("e", ["0", "0"]), ("p", ["0", "1"]), ("p", ["1", "0"]), ("e", ["1", "1"])]
     model = grow(_records(spark, rows))
-    assert [(n["node"], n["prediction"]) for n in model.nodes] == [("", "e")]
+    assert [(n["node"], n["prediction"]) for n in model.nodes.collect()] == [("", "e")]
 
 
 def test_ties_take_lowest_attribute_then_value(spark):
     rows = [("e", ["u", "u"]), ("e", ["u", "u"]), ("p", ["v", "v"]), ("p", ["v", "v"])]
-    root = [n for n in grow(_records(spark, rows)).nodes if n["node"] == ""][0]
+    root = [n for n in grow(_records(spark, rows)).nodes.collect() if n["node"] == ""][0]
     assert (root["attr"], root["val"]) == (0, "u")
 
 
 def test_depth_zero_is_the_majority_leaf(spark):
     model = grow(_records(spark, ODD_ROWS), max_depth=0)
-    assert [(n["node"], n["prediction"], n["n"]) for n in model.nodes] == [("", "e", 10)]
+    assert [(n["node"], n["prediction"], n["n"]) for n in model.nodes.collect()] == [("", "e", 10)]
 
 
 def test_entropy_examples(spark):
@@ -234,7 +234,7 @@ def test_forest_rules(spark, tiny_tables):
     allowed = {}
     for r in subspace:
         allowed.setdefault(r["tree_id"], set()).add(r["attr"])
-    for node in forest.nodes:
+    for node in forest.nodes.collect():
         if node["node"] == "":
             assert node["n"] == n
         if node["attr"] is not None:
@@ -242,17 +242,14 @@ def test_forest_rules(spark, tiny_tables):
 
 
 def test_vote_ties_take_the_lowest_label(spark):
-    model = TreeModel([
-        {"tree_id": 0, "node": "", "attr": None, "val": None, "gain": None, "prediction": "p", "n": 1},
-        {"tree_id": 1, "node": "", "attr": None, "val": None, "gain": None, "prediction": "e", "n": 1},
-    ])
+    model = TreeModel.from_rows(spark, [(0, "", None, None, None, "p", 1), (1, "", None, None, None, "e", 1)])
     df = spark.createDataFrame([(["a"],)], "attributes array<string>")
     assert df.select(model.predict().alias("p")).first()["p"] == "e"
 
 
 def test_rules_cover_each_training_row_once(spark, tiny_tables):
     train = specimens.specimen_rows(spark, tiny_tables, ("train",))
-    nodes = specimens.fit_tree(train, 4).node_table(spark).drop("tree_id")
+    nodes = specimens.fit_tree(train, 4).node_table().drop("tree_id")
     rules = specimens.rules_from_nodes(nodes).collect()
     rows = [list(r["attributes"]) for r in train.collect()]
 
@@ -274,9 +271,9 @@ def test_feature_importance_matches_the_node_table(spark, tiny_tables):
     train = specimens.specimen_rows(spark, tiny_tables, ("train",))
     model = specimens.fit_forest(train, n_trees=3, m=6, seed=9)
     got = {r["attr"]: (r["n_splits"], r["weighted_gain"], r["importance"])
-           for r in specimens.importance_from_nodes(model.node_table(spark, gain_places=12)).collect()}
+           for r in specimens.importance_from_nodes(model.node_table(gain_places=12)).collect()}
     expect, total = {}, 0.0
-    for n in model.nodes:
+    for n in model.nodes.collect():
         if n["attr"] is not None:
             k, wg = expect.get(n["attr"], (0, 0.0))
             expect[n["attr"]] = (k + 1, wg + n["n"] * round(n["gain"], 12))
@@ -286,3 +283,66 @@ def test_feature_importance_matches_the_node_table(spark, tiny_tables):
         assert got[attr][0] == k
         assert abs(got[attr][1] - wg) < 1e-6 and abs(got[attr][2] - wg / total) < 1e-9
     assert abs(sum(v[2] for v in got.values()) - 1.0) < 1e-9
+
+
+def test_rows_routed_from_piece_to_piece_get_the_same_predictions(spark, tiny_tables, monkeypatch):
+    train = specimens.specimen_rows(spark, tiny_tables, ("train",))
+    test = specimens.specimen_rows(spark, tiny_tables, ("test",))
+    odd = spark.createDataFrame([(1, "test", "e", ["?"]), (2, "test", "p", None)], test.schema)
+    rows = test.unionByName(odd)
+    model = specimens.fit_forest(train, n_trees=3, m=6, seed=5)
+    held = sorted(map(tuple, forest.forest_predict(model, rows).drop("attributes").collect()))
+    monkeypatch.setattr(tree_model, "HELD_NODES", 10)
+    monkeypatch.setattr(tree_model, "PIECE_DEPTH", 3)
+    assert sorted(map(tuple, forest.forest_predict(model, rows).drop("attributes").collect())) == held
+    with pytest.raises(ValueError, match="too many to hold"):
+        TreeModel(model.nodes).predict()
+
+
+def test_training_rows_are_not_copied_per_tree(spark, tiny_tables, monkeypatch):
+    written = {}
+
+    def counting(df, name, store=trees.stored):
+        result = store(df, name)
+        written.setdefault(name, []).append((result.columns, result.count()))
+        return result
+
+    monkeypatch.setattr(trees, "stored", counting)
+    train = specimens.specimen_rows(spark, tiny_tables, ("train",))
+    specimens.fit_forest(train, n_trees=5, m=6, seed=5, max_depth=2)
+    with_attributes = [n for sizes in written.values() for columns, n in sizes if "attributes" in columns]
+    assert len(with_attributes) == 1 and with_attributes[0] <= train.count()
+
+
+def test_no_training_rows_predict_nothing(spark, tiny_tables):
+    train = specimens.specimen_rows(spark, tiny_tables, ("train",))
+    test = specimens.specimen_rows(spark, tiny_tables, ("test",))
+    for model in (forest.tree_fit(train.limit(0)), specimens.fit_forest(train.limit(0))):
+        assert model.nodes.count() == 0
+        scored = forest.forest_predict(model, test)
+        assert scored.filter("prediction IS NULL").count() == test.count() and scored.columns[-1] == "prediction"
+
+
+def test_rules_name_missing_values(spark):
+    rows = spark.createDataFrame([("e", ["a", None]), ("p", ["a", "b"])], "label string, attributes array<string>")
+    got = {(r["rule"], r["prediction"]) for r in specimens.rules_from_nodes(forest.tree_fit(rows).node_table()).collect()}
+    assert got == {("a1 IS NULL", "e"), ("a1 IS NOT NULL", "p")}
+
+
+def test_classifier_from_text_counts_valid_lines_in_any_order(spark, scratch):
+    # Made-up lines: the odour code decides the label; some lines repeat, some are invalid.
+    def line(label, odor, habitat="d"):
+        codes = [c[0] for c in specimens.ATTRIBUTE_CODES]
+        codes[specimens.ODOR], codes[specimens.HABITAT] = odor, habitat
+        return ",".join([label, *codes])
+
+    train = [line("e", "a"), line("e", "l"), line("p", "f"), line("p", "c"), line("p", "c")] * 6 + ["e,x", "", line("q", "a")]
+    test = [line("e", "a", "g"), line("p", "f", "g"), line("e", "f", "g"), line("p", "c", "zz"), "p"]
+    results = []
+    for i, order in enumerate((train, train[::-1])):
+        for name, lines, files in (("train", order, i + 1), ("test", test, 1)):
+            spark.createDataFrame([(x,) for x in lines], "value string").repartition(files).write.text(f"{scratch}/{i}/{name}")
+        results.append(specimens.classifier_from_text(spark, f"{scratch}/{i}/train", f"{scratch}/{i}/test", n_trees=5).first())
+    assert results[0] == results[1]
+    assert (results[0]["n_train"], results[0]["n_test"], results[0]["tree_correct"]) == (30, 3, 2)
+    assert results[0]["tree_accuracy"] == pytest.approx(2 / 3)
