@@ -64,17 +64,18 @@ def _small_parts(value: Column) -> Column:
         "^(|[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"))
 
 
-def personal_spans(text: Column) -> tuple[Column, Column]:
-    """The spans of the four base kinds, and further ones outside them.
+def personal_spans(text: Column, parts: Column) -> tuple[Column, Column]:
+    """The spans of the four base kinds, and further ones that may touch them.
 
-    Both are arrays of ``start, rank, end, kind, score`` in order.
+    Both are arrays of ``start, rank, end, kind, score`` in order. ``parts`` are
+    the text's chunks.
     """
     def scored(kind: str, rank: int, found: Column, keep) -> Column:
         near = rf"(?i)\b({CONTEXT_WORDS[kind]})\b"
 
         def score(s: Column) -> Column:
             begin = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-            before = F.substring(text, begin + 1, s["start"] - begin)
+            before = S.piece(parts, begin, s["start"])
             return F.least(F.lit(PRIORS[kind]) + F.when(before.rlike(near), CONTEXT_GAIN).otherwise(0.0), F.lit(1.0))
 
         return S.labelled(F.filter(found, keep), kind, rank, score)
@@ -101,16 +102,25 @@ def personal_spans(text: Column) -> tuple[Column, Column]:
     return base, F.filter(more, lambda s: s["score"] >= THRESHOLD)
 
 
+def _found(docs: DataFrame, text_col: str) -> DataFrame:
+    """``row`` (all columns), ``text``, ``base_spans`` and ``spans``."""
+    text = F.col("text")
+    parts = F.when(text.rlike("[0-9@]"), S.chunks(text)).otherwise(F.array().cast("array<string>"))
+    base, more = personal_spans(text, F.col("parts"))
+    return (docs.select(F.struct("*").alias("row"), text_of(text_col).alias("text")).withColumn("parts", parts)
+            .select("row", "text", base.alias("base_spans"), more.alias("more"))
+            .select("row", "text", "base_spans", S.in_order([F.col("base_spans"), S.outside(F.col("more"), F.col("base_spans"))])
+                    .alias("spans")))
+
+
 def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``base_spans`` and ``spans`` (all of them) to every row.
+    """Add ``base_spans`` and ``spans`` (all of them) to every row, repeated rows included.
 
     A null or empty text has no spans. Existing columns of these names are
     replaced.
     """
-    base, more = personal_spans(text_of(text_col))
-    return (docs.withColumn("base_spans", base).withColumn("_more", more)
-            .withColumn("spans", S.in_order([F.col("base_spans"), S.outside(F.col("_more"), F.col("base_spans"))]))
-            .drop("_more"))
+    others = [c for c in docs.columns if c not in ("base_spans", "spans")]
+    return _found(docs, text_col).select(*(F.col("row")[c].alias(c) for c in others), "base_spans", "spans")
 
 
 def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -118,9 +128,9 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Null texts stay null.
     """
-    found = find_personal_data(docs.select("*"), text_col)
-    clean = F.when(F.col(text_col).isNotNull(), S.replaced(text_of(text_col), F.col("spans")))
-    return found.withColumn(text_col, clean).select(*docs.columns)
+    original = F.col("row")[text_col]
+    clean = F.when(original.isNotNull(), S.replaced(F.col("text"), F.col("spans")))
+    return _found(docs, text_col).select(*((clean if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,17 +93,19 @@ def log_ratio(value: Column, ratios: list[float]) -> Column:
 
 def find_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text",
                  min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
-    """Add ``base_spans`` and ``spans`` (with kind ``random``) to every row.
+    """Add ``base_spans`` and ``spans`` (with kind ``random``) to every row, repeated rows included.
 
     A null or empty text has no spans. Existing columns of these names are
     replaced.
     """
-    text = text_of(text_col)
+    text = F.col("text")
     random = F.filter(S.labelled(S.find_spans(text, TOKEN), "random", 3, lambda s: log_ratio(s["value"], ratios)),
                       lambda s: s["score"] >= min_log_ratio)
-    return (docs.withColumn("base_spans", base_spans(text)).withColumn("_random", random)
-            .withColumn("spans", S.in_order([F.col("base_spans"), S.outside(F.col("_random"), F.col("base_spans"))]))
-            .drop("_random"))
+    others = [c for c in docs.columns if c not in ("base_spans", "spans")]
+    return (docs.select(F.struct("*").alias("row"), text_of(text_col).alias("text"))
+            .select("row", base_spans(text).alias("base_spans"), random.alias("random"))
+            .select(*(F.col("row")[c].alias(c) for c in others), "base_spans",
+                    S.in_order([F.col("base_spans"), S.outside(F.col("random"), F.col("base_spans"))]).alias("spans")))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
