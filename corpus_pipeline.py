@@ -22,8 +22,9 @@ from lodestar.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognisable language: null texts and texts without letters."""
-    known = identify(docs, learn_languages(docs)).filter(F.col("lang_pred") != UNKNOWN)
-    return known.select(*docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))
+    known = identify(rows, learn_languages(docs)).filter(F.col("lang_pred") != UNKNOWN)
+    return known.select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

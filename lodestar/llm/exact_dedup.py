@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestar.llm.staging import staged, text_of
+from lodestar.llm.staging import address, kept_rows, staged, text_of
 from lodestar.tables import read_table
 
 FREQUENT_SHARE = 0.001
 
 
 def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``row``, the id, ``digest`` and ``n_chars`` of every row.
+    """``row``, the id, ``doc`` (its address), ``digest`` and ``n_chars`` of every row.
 
     The digest is SHA-256 over the text without spaces, tabs and line breaks
     (``[\\x20\\x09-\\x0D]``); a null text counts as empty.
@@ -27,7 +27,7 @@ def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text = text_of(text_col)
     return docs.select(
         F.monotonically_increasing_id().alias("row"),
-        F.col(id_col).alias("id"),
+        F.col(id_col).alias("id"), address(id_col, text_col).alias("doc"),
         F.unhex(F.sha2(F.regexp_replace(text, r"[\x20\x09-\x0D]+", ""), 256)).alias("digest"),
         F.char_length(text).cast("long").alias("n_chars"))
 
@@ -36,7 +36,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      frequent_share: float = FREQUENT_SHARE) -> DataFrame:
     """Every row with the row of its group that stays.
 
-    Returns ``id, keep_id, group_size, kept, digest``. The row with the most
+    Returns ``id, doc, keep_id, group_size, kept, digest``. The row with the most
     characters stays, then the smallest id (null ids last); of fully repeated
     rows one is kept. An empty table gives an empty result. Extra columns of
     ``docs`` are ignored.
@@ -55,28 +55,23 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                               (-F.col("best.minus_row")).alias("keep_row")), "frequent-texts")
 
     settled = (rows.join(F.broadcast(frequent), "digest")
-               .select("id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
+               .select("id", "doc", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
                        "digest"))
     group = Window.partitionBy("digest")
     ordered = group.orderBy(F.desc("n_chars"), F.asc_nulls_last("id"), "row")
     shuffled = (rows.join(F.broadcast(frequent.select("digest")), "digest", "left_anti")
-                .select("id", F.first("id").over(ordered).alias("keep_id"),
+                .select("id", "doc", F.first("id").over(ordered).alias("keep_id"),
                         F.count("*").over(group).alias("group_size"),
                         (F.row_number().over(ordered) == 1).alias("kept"), "digest"))
     return settled.unionByName(shuffled)
 
 
 def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns.
+    """The rows of ``docs`` that stay, with all their columns: one of each group.
 
-    Rows are addressed by id: rows that repeat an id stay or go together, and
-    a row without an id stays only if its text has no other copy.
+    Rows may share their id or have none, and columns may have any names.
     """
-    groups = duplicate_groups(docs, id_col, text_col)
-    dropped = groups.filter(~F.col("kept")).select(F.col("id").alias("_dropped"))
-    kept = groups.filter("kept").select(F.col("id").alias("_dropped"))
-    dropped = dropped.join(kept, "_dropped", "left_anti")
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    return kept_rows(docs, duplicate_groups(docs, id_col, text_col), id_col, text_col)
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,3 +42,23 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterato
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def address(id_col: str, text_col: str) -> Column:
+    """A hash that, with the id, tells rows apart that share their id or have none."""
+    return F.xxhash64(id_col, text_col)
+
+
+def kept_rows(docs: DataFrame, decisions: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The rows of ``docs`` that ``decisions`` (``id, doc, kept`` per row) keep, with all columns.
+
+    ``doc`` is the row's ``address``. Of rows equal in id and text at most one stays.
+    """
+    by_row = decisions.groupBy("id", "doc").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    special = staged(by_row.filter("NOT kept OR rows > 1").select(F.col("id").alias("_id"), F.col("doc").alias("_doc"),
+                                                                 F.col("kept").alias("_kept")), "row-decisions")
+    same = (address(id_col, text_col) == F.col("_doc")) & F.col(id_col).eqNullSafe(F.col("_id"))
+    rest, repeated = docs.join(special, same, "left_anti"), special.filter("_kept")
+    if repeated.isEmpty():
+        return rest
+    return rest.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates([id_col, text_col]))
