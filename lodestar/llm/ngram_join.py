@@ -94,18 +94,24 @@ def _sign(docs: DataFrame) -> DataFrame:
 
 
 def _sharing_prefixes(nodes: DataFrame, length: int) -> DataFrame:
-    """The members of each trie node of depth ``length``, as ``_compare`` takes them."""
-    tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
-    prefix = F.substring("payload", F.col("tree") * LONGEST_PREFIX + 1, F.lit(length))
-    return (nodes.select(tree.alias("tree"), "node", "copies", F.col("signature").alias("payload"))
-            .select(F.xxhash64("tree", prefix).alias("key"), "node", "copies", "payload"))
+    """The members of each trie node of depth ``length``, as ``_compare`` takes them.
+
+    Few nodes have more than one member, so signatures are sent only to those.
+    """
+    prefix = F.substring("signature", F.col("tree") * LONGEST_PREFIX + 1, F.lit(length))
+    keys = (nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+            .select(F.xxhash64("tree", prefix).alias("key"), "node"))
+    met = keys.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1").select("key")
+    return (keys.join(met, "key", "left_semi").join(nodes, "node")
+            .select("key", "node", "copies", F.col("signature").alias("payload")))
 
 
 def _candidate_links(nodes: DataFrame) -> DataFrame:
     """Links by signature, from prefixes short enough to reach ``TARGET_RECALL`` of them."""
     length = LONGEST_PREFIX
     while True:
-        links = staged(_compare(_sharing_prefixes(nodes, length), _by_signature, length), "candidates")
+        members = staged(_sharing_prefixes(nodes, length), "members")
+        links = staged(_compare(members, _by_signature, length), "candidates")
         found, expected = links.agg(F.sum("found"), F.sum("expected")).first()
         if length <= shortest_prefix() or not expected or found / expected >= TARGET_RECALL:
             return links

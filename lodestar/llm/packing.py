@@ -27,7 +27,7 @@ from lodestar.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 # A worker process remembers up to twice as many words.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 WORDS_A_CALL = 64
 
 
@@ -69,9 +69,10 @@ class WordTokens:
         if len(self.known) > REMEMBERED_WORDS:
             self.older, self.known = self.known, {}
         new = words.difference(self.known)
-        met_again = new.intersection(self.older)
-        self.known.update((word, self.older[word]) for word in met_again)
-        new -= met_again
+        if self.older:
+            met_again = {word: self.older[word] for word in new if word in self.older}
+            self.known.update(met_again)
+            new.difference_update(met_again)
         ended = {word for word in new if word[-1] in ",." and word[:-1].isalpha()}
         parts = ({word[:-1] for word in ended} | (new - ended) | {",", "."}).difference(self.known)
         letters = [word for word in parts if word.isalpha()]
