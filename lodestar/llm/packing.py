@@ -12,7 +12,6 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +25,7 @@ from lodestar.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-# A worker process remembers up to twice as many words.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 400_000
 WORDS_A_CALL = 64
 
 
@@ -43,15 +41,10 @@ def split_words(text: str) -> list[str]:
 
 
 class WordTokens:
-    """Little-endian 32-bit ids of distinct words, as bytes.
-
-    When ``known`` is full it becomes ``older``, from which words return as
-    they are met again; those that are not are forgotten at the next turn.
-    """
+    """Little-endian 32-bit ids of distinct words, as bytes."""
 
     def __init__(self, tokenizer_json: str):
         self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
@@ -67,12 +60,8 @@ class WordTokens:
         apart again; a comma or full stop after letters is a token of its own.
         """
         if len(self.known) > REMEMBERED_WORDS:
-            self.older, self.known = self.known, {}
+            self.known.clear()
         new = words.difference(self.known)
-        if self.older:
-            met_again = {word: self.older[word] for word in new if word in self.older}
-            self.known.update(met_again)
-            new.difference_update(met_again)
         ended = {word for word in new if word[-1] in ",." and word[:-1].isalpha()}
         parts = ({word[:-1] for word in ended} | (new - ended) | {",", "."}).difference(self.known)
         letters = [word for word in parts if word.isalpha()]
@@ -94,27 +83,19 @@ class WordTokens:
         return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
 
-@lru_cache(maxsize=1)
-def worker_words(tokenizer_json: str) -> WordTokens:
-    """The words this worker process knows already; Spark reuses the process for further tasks."""
-    return WordTokens(tokenizer_json)
-
-
 def tokenize(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
              end_id: int = END_ID) -> DataFrame:
     """``id, part, first, ids``: each text's ids and their place in the task's row.
 
     ``ids`` are little-endian 32-bit integers, closed by ``end_id``; a null or
     empty text has that id alone. The tokenizer must be one with word-end
-    tokens; a worker process encodes
-    a distinct word once as long as it keeps meeting it. Repeated rows and ids are
-    tokenised each on their own.
+    tokens; distinct words are encoded once per task.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_to_ids, place = worker_words(shared.value), 0
+        words_to_ids, place = WordTokens(shared.value), 0
         end, part = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId()
         for batch in small_batches(batches, 128):
             texts = [split_words(text) for text in batch["text"].to_pylist()]
