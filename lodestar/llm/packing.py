@@ -11,10 +11,15 @@ from __future__ import annotations
 import json
 import os
 import re
+import unicodedata
 from collections.abc import Iterator
+from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +31,8 @@ from lodestar.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 REMEMBERED_WORDS = 400_000
-WORDS_A_CALL = 64
+
+_european = re.compile("[!-\u052f\u1e00-\u206f]+").fullmatch
 
 
 def split_words(text: str) -> list[str]:
@@ -40,47 +46,99 @@ def split_words(text: str) -> list[str]:
     return text.split()
 
 
+def byte_letters() -> dict[str, int]:
+    """The letters that stand for bytes in a byte-level vocabulary: printable ones for themselves."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+
+
+class WordMerges(NamedTuple):
+    """A tokenizer's merges as ranks of byte strings, in which a zero byte ends a word part."""
+
+    ranks: dict[bytes, int]
+    ids: np.ndarray  # the vocabulary's id for each rank
+    part: str  # the pattern of word parts
+
+
+def read_merges(tokenizer_json: str) -> WordMerges:
+    """Turn a word-end tokenizer's merge list into ranks that a plain byte-pair encoder can follow.
+
+    That encoder joins any neighbours that form a ranked string, the tokenizer
+    only the pair it has learned. Both agree as long as every ranked string is
+    what its own bytes merge to, so strings that never form are left out.
+    """
+    tokenizer = json.loads(tokenizer_json)
+    vocabulary, suffix = tokenizer["model"]["vocab"], tokenizer["model"]["end_of_word_suffix"]
+    letters = byte_letters()
+
+    def as_bytes(token: str) -> bytes:
+        ends = token.endswith(suffix)
+        return bytes(letters[c] for c in token.removesuffix(suffix)) + b"\0" * ends
+
+    single = {bytes([byte]): vocabulary[letter] for letter, byte in letters.items()}
+    last = {bytes([byte, 0]): vocabulary[letter + suffix] for letter, byte in letters.items() if byte}
+    pairs = {(key[:1], b"\0"): i for i, key in enumerate(last)}
+    for left, right in tokenizer["model"]["merges"]:
+        pairs.setdefault((as_bytes(left), as_bytes(right)), len(pairs))
+
+    def forms(token: bytes) -> bool:
+        parts = [token[i:i + 1] for i in range(len(token))]
+        while len(parts) > 1:
+            rank, i = min((pairs.get(pair, len(pairs)), i) for i, pair in enumerate(zip(parts, parts[1:])))
+            if rank == len(pairs):
+                return False
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        return True
+
+    ids = single | last
+    for left, right in tokenizer["model"]["merges"]:
+        if forms(as_bytes(left) + as_bytes(right)):
+            ids.setdefault(as_bytes(left) + as_bytes(right), vocabulary[left + right])
+    part = tokenizer["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+    return WordMerges({token: rank for rank, token in enumerate(ids)}, np.array(list(ids.values()), "<u4"), part)
+
+
 class WordTokens:
-    """Little-endian 32-bit ids of distinct words, as bytes."""
+    """Little-endian 32-bit ids of distinct words, as bytes.
 
-    def __init__(self, tokenizer_json: str):
+    Words of European letters and punctuation, whose properties are the same in
+    every edition of Unicode in use, are encoded all at once by their merges;
+    the tokenizer itself takes the others.
+    """
+
+    def __init__(self, tokenizer_json: str, merges: WordMerges):
         self.known: dict[str, bytes] = {}
+        self.tokenizer_json, self.ids = tokenizer_json, merges.ids
+        self.mark_parts = partial(regex.compile(merges.part).sub, "\\g<0>\0")
+        self.encoder = tiktoken.Encoding("words", pat_str=r"[^\x00\n]+\x00|\n", mergeable_ranks=merges.ranks,
+                                         special_tokens={})
+        self.between = merges.ranks[b"\n"]
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        suffix = json.loads(tokenizer_json)["model"]["end_of_word_suffix"]
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        tokenizer = Tokenizer.from_str(self.tokenizer_json)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
     def learn(self, words: set[str]) -> None:
-        """Encode the words not known yet.
-
-        Words of letters alone go to the tokenizer many at a time and are cut
-        apart again; a comma or full stop after letters is a token of its own.
-        """
+        """Encode the words not known yet."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         new = words.difference(self.known)
-        ended = {word for word in new if word[-1] in ",." and word[:-1].isalpha()}
-        parts = ({word[:-1] for word in ended} | (new - ended) | {",", "."}).difference(self.known)
-        letters = [word for word in parts if word.isalpha()]
-        rest = list(parts.difference(letters))
-        lines = [letters[i:i + WORDS_A_CALL] for i in range(0, len(letters), WORDS_A_CALL)]
-        for line, coded in zip(lines, self._encode([" ".join(line) for line in lines])):
-            numbers = np.array(coded.ids, "<u4")
-            ids, cuts = numbers.tobytes(), [0, *(4 * np.flatnonzero(self.ends_word[numbers]) + 4).tolist()]
-            if len(cuts) == len(line) + 1:
-                self.known.update(zip(line, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
-            else:  # the tokenizer takes one of these words apart
-                rest += line
-        for word, coded in zip(rest, self._encode(rest)):
-            self.known[word] = np.array(coded.ids, "<u4").tobytes()
-        for word in ended:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
-
-    def _encode(self, texts: list[str]) -> list:
-        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        plain = list(filter(_european, new))
+        if plain:
+            # A capital sigma has one small form here, wherever it stands.
+            text = unicodedata.normalize("NFC", "\n".join(plain)).replace("Σ", "σ").lower()
+            ranks = np.array(self.encoder.encode_ordinary(self.mark_parts(text)), np.uint32)
+            ids = self.ids[ranks].tobytes()
+            ends = [*(4 * np.flatnonzero(ranks == self.between)).tolist(), len(ids)]
+            self.known.update(zip(plain, (ids[a:b] for a, b in zip([0, *(end + 4 for end in ends)], ends))))
+        rest = list(new.difference(plain))
+        if rest:
+            for word, coded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+                self.known[word] = np.array(coded.ids, "<u4").tobytes()
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -88,14 +146,16 @@ def tokenize(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_
     """``id, part, first, ids``: each text's ids and their place in the task's row.
 
     ``ids`` are little-endian 32-bit integers, closed by ``end_id``; a null or
-    empty text has that id alone. The tokenizer must be one with word-end
-    tokens; distinct words are encoded once per task.
+    empty text has that id alone. Repeated rows are tokenised like any others.
+    The tokenizer must be a byte-level one with word-end tokens that lower-cases
+    texts; distinct words are encoded once per task.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+        tokenizer_json = file.read()
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer_json, read_merges(tokenizer_json)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_to_ids, place = WordTokens(shared.value), 0
+        words_to_ids, place = WordTokens(*shared.value), 0
         end, part = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId()
         for batch in small_batches(batches, 128):
             texts = [split_words(text) for text in batch["text"].to_pylist()]
