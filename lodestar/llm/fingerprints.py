@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -52,15 +52,12 @@ def _pieces(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     after_break[1:] = np.where(_BREAKS[data[:-1]], place[1:], 0)
     inside = (place - np.maximum.accumulate(after_break)) % PIECE_BYTES
     starts = np.flatnonzero((inside == 0))
-    return starts, np.add.reduceat(_BYTE_VALUES[data] * _PLACE_FACTORS[inside], starts)
+    sums = np.add.reduceat(_BYTE_VALUES[data] * _PLACE_FACTORS[inside], starts)
+    return starts, (sums >> np.uint64(32)).astype("<u4")
 
 
 def fingerprint(text: str) -> Fingerprint:
-    """The tree of a text. Paragraphs are its lines.
-
-    A section ends after a paragraph whose digest falls in a fixed class, so an
-    inserted paragraph changes its own section only.
-    """
+    """The tree of a text. Paragraphs are its lines."""
     data = text.encode()
     lines = data.split(b"\n")
     if data:
@@ -68,11 +65,20 @@ def fingerprint(text: str) -> Fingerprint:
         ends = np.cumsum([len(line) + 1 for line in lines])
         parts = np.split(sums, np.searchsorted(starts, ends[:-1]))
     else:
-        parts = [np.zeros(0, np.uint64)]
+        parts = [np.zeros(0, "<u4")]
+    return _grow(Paragraph(_digest(line), pieces) for line, pieces in zip(lines, parts))
+
+
+def _grow(paragraphs: Iterable[Paragraph]) -> Fingerprint:
+    """Sections and root over paragraphs.
+
+    A section ends after a paragraph whose digest falls in a fixed class, so an
+    inserted paragraph changes its own section only.
+    """
     sections, current = [], []
-    for line, pieces in zip(lines, parts):
-        current.append(Paragraph(_digest(line), pieces))
-        if current[-1].digest[0] % SECTION_PARAGRAPHS == 0:
+    for paragraph in paragraphs:
+        current.append(paragraph)
+        if paragraph.digest[0] % SECTION_PARAGRAPHS == 0:
             sections.append(current)
             current = []
     if current:
@@ -81,6 +87,27 @@ def fingerprint(text: str) -> Fingerprint:
     return Fingerprint(hashlib.sha256(b"".join(digest for digest, _ in tree)).hexdigest(), tree)
 
 
+def stored(tree: Fingerprint) -> bytes:
+    """A fingerprint as bytes, about a quarter of its text's size.
+
+    The number of paragraphs and of each one's pieces, then the paragraphs'
+    digests, then the pieces. Everything above the paragraphs follows from these.
+    """
+    paragraphs = [paragraph for _, section in tree.sections for paragraph in section]
+    sizes = np.array([len(paragraphs), *(len(p.pieces) for p in paragraphs)], "<u4")
+    return b"".join([sizes.tobytes(), *(p.digest for p in paragraphs), *(p.pieces.tobytes() for p in paragraphs)])
+
+
+def restored(data: bytes) -> Fingerprint:
+    """The fingerprint that ``stored`` wrote."""
+    count = int.from_bytes(data[:4], "little")
+    sizes = np.frombuffer(data, "<u4", count, 4)
+    first = 4 + 4 * count
+    digests = [data[i:i + 16] for i in range(first, first + 16 * count, 16)]
+    pieces = np.split(np.frombuffer(data, "<u4", offset=first + 16 * count), np.cumsum(sizes[:-1]))
+    return _grow(map(Paragraph, digests, pieces))
+
+
 def changed_paragraphs(a: Fingerprint, b: Fingerprint) -> list[tuple[int, Paragraph]]:
     """Paragraphs of ``a``, with their line numbers, that ``b`` does not have."""
     if a.root == b.root:
@@ -154,14 +181,17 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Documents follow each other by descending id, in a ring. The last
     ``n_chars // 2`` characters give way to as many (or all) of the next text.
     Returns the id, ``n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited, near_next`` and ``first_change``, the first changed line
-    (null: none). A null text counts as empty; a null id comes last.
+    near_edited, near_next``, ``first_change``, the first changed line (null:
+    none), and both whole trees as ``tree, edited_tree``, from which ``restored``
+    and ``likeness`` compare any two documents later. A null text counts as
+    empty; a null id comes last; rows that share an id follow each other in any
+    order.
     """
     rows = in_blocks(docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")), "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, names = None, ["id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited",
-                             "near_next", "first_change"]
+                             "near_next", "first_change", "tree", "edited_tree"]
         for batch in small_batches(batches):
             out = []
             for id_, text, block, guest in zip(*(batch[c].to_pylist() for c in ("id", "text", "block", "guest"))):
@@ -174,16 +204,16 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                     changes = changed_paragraphs(old_tree, new_tree)
                     out.append((before, len(old), hashlib.sha256(edited.encode()).hexdigest(), old_tree.root,
                                 new_tree.root, likeness(old_tree, new_tree), likeness(old_tree, tree),
-                                changes[0][0] if changes else None))
+                                changes[0][0] if changes else None, stored(old_tree), stored(new_tree)))
                 last = None if guest else (id_, text, block, tree)
             kinds = [batch.schema.field("id").type, pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(),
-                     pa.float64(), pa.int32()]
+                     pa.float64(), pa.int32(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*out) if out else [[]] * 8, kinds)], names)
+                [pa.array(column, kind) for column, kind in zip(zip(*out) if out else [[]] * len(names), kinds)], names)
 
     result = rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, n_chars long, edited_sha256 string, "
                                   "fingerprint string, edited_fingerprint string, near_edited double, "
-                                  "near_next double, first_change int")
+                                  "near_next double, first_change int, tree binary, edited_tree binary")
     return result.withColumnRenamed("id", id_col)
 
 
