@@ -38,9 +38,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put a mark in place of personal data and count the characters anew."""
-    clean = redact(docs)
-    return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    """Put a mark in place of personal data and count the characters anew. A null text keeps its count."""
+    count = F.coalesce(F.char_length("text"), "n_chars").cast(docs.schema["n_chars"].dataType)
+    return redact(docs).withColumn("n_chars", count)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
