@@ -314,6 +314,50 @@ def test_training_rows_are_not_copied_per_tree(spark, tiny_tables, monkeypatch):
     assert len(with_attributes) == 1 and with_attributes[0] <= train.count()
 
 
+def test_rows_are_stored_no_more_often_for_deeper_trees(spark, monkeypatch):
+    names = []
+
+    def naming(df, name, store=trees.stored):
+        names.append(name)
+        return store(df, name)
+
+    monkeypatch.setattr(trees, "stored", naming)
+    calls = []
+    for depth in (1, 4):
+        names.clear()
+        grow(_records(spark, ODD_ROWS), depth, local_rows=0)
+        calls.append(len(names))
+    assert calls[0] == calls[1]
+
+
+def test_counts_handed_on_batch_by_batch_give_the_same_tree(spark, monkeypatch):
+    monkeypatch.setattr(trees, "HELD_COUNTS", 0)
+    model = grow(_records(spark, ODD_ROWS), local_rows=3)
+    assert _table(model) == _brute_table(brute_tree([(lab, a, 1) for lab, a in ODD_ROWS]))
+
+
+def test_trees_scored_in_parts_give_the_same_votes(spark, monkeypatch):
+    rows = _records(spark, ODD_ROWS)
+    draws = F.transform(F.sequence(F.lit(0), F.lit(2)), lambda k: F.struct(k.alias("tree_id"), (k + 1).alias("weight")))
+    model = grow(rows.withColumn("draws", draws), local_rows=5)
+    whole = sorted(map(tuple, forest.forest_predict(model, rows).collect()))
+    largest = max(r["count"] for r in model.nodes.groupBy("tree_id").count().collect())
+    monkeypatch.setattr(tree_model, "HELD_NODES", largest)
+    monkeypatch.setattr(tree_model, "routed_predictions", None)
+    assert sorted(map(tuple, forest.forest_predict(TreeModel(model.nodes), rows).collect())) == whole
+
+
+def test_a_model_without_some_children_is_refused(spark):
+    model = TreeModel.from_rows(spark, [(0, "", 0, "a", 1.0, "e", 2), (0, "L", None, None, None, "e", 1)])
+    with pytest.raises(ValueError, match="two children"):
+        model.predict()
+
+
+def test_rules_are_joined_without_broadcasting_the_tree(spark, capsys):
+    specimens.rules_from_nodes(forest.tree_fit(_records(spark, ODD_ROWS)).node_table()).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_no_training_rows_predict_nothing(spark, tiny_tables):
     train = specimens.specimen_rows(spark, tiny_tables, ("train",))
     test = specimens.specimen_rows(spark, tiny_tables, ("test",))
