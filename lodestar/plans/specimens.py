@@ -385,7 +385,7 @@ def train_and_evaluate(spark: SparkSession, tables: str, model: str = "tree",
         fitted = fit_forest(train, n_trees, m, seed, max_depth)
     else:
         raise ValueError(f"unknown model {model!r}; use 'tree' or 'forest'")
-    n_train = train.count()
+    n_train = fitted.nodes.filter("node = ''").agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
     scored = _scored(fitted, test)
     acc = evaluation.accuracy(scored)
     return acc.select(F.lit(model).alias("model"), F.lit(n_train).cast("bigint").alias("n_train"),
@@ -513,7 +513,8 @@ def rules_from_nodes(nodes: DataFrame) -> DataFrame:
     steps = leaves.select("node", F.posexplode(F.split("node", "")).alias("k", "dir")).filter(
         F.col("dir") != "")
     steps = steps.withColumn("prefix", F.substring("node", 1, F.col("k")))
-    parts = steps.join(inner, "prefix").select(
+    # Paths take far more room than their compressed files suggest, so neither side is broadcast.
+    parts = steps.join(inner.hint("merge"), "prefix").select(
         "node", "k",
         F.concat(F.lit("a"), F.col("a").cast("string"),
                  F.when(F.col("v").isNull(), F.when(F.col("dir") == "L", " IS NULL").otherwise(" IS NOT NULL"))
@@ -521,7 +522,7 @@ def rules_from_nodes(nodes: DataFrame) -> DataFrame:
     rules = parts.groupBy("node").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("k", "part"))),
                                  lambda s: s["part"]), " AND ").alias("rule"))
-    out = leaves.join(rules, "node", "left")
+    out = leaves.join(rules.hint("merge"), "node", "left")
     return out.select("node", F.coalesce("rule", F.lit("true")).alias("rule"), "prediction", "n")
 
 
