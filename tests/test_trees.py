@@ -336,6 +336,27 @@ def test_counts_handed_on_batch_by_batch_give_the_same_tree(spark, monkeypatch):
     assert _table(model) == _brute_table(brute_tree([(lab, a, 1) for lab, a in ODD_ROWS]))
 
 
+@pytest.mark.parametrize("local_rows", [0, 400, None])
+def test_stored_rows_hold_one_small_weight_for_each_tree(spark, monkeypatch, local_rows):
+    kept = {}
+
+    def keeping(df, name, store=trees.stored):
+        kept[name] = store(df, name)
+        return kept[name]
+
+    monkeypatch.setattr(trees, "stored", keeping)
+    # Row i takes part in trees 2 and 5 with these weights; a weight of 0 is no part.
+    weights = [(i % 3, 300 if i == 4 else 1) for i in range(len(ODD_ROWS))]
+    rows = spark.createDataFrame([(lab, a, [(2, u), (5, v)]) for (lab, a), (u, v) in zip(ODD_ROWS, weights)],
+                                 "label string, attributes array<string>, draws array<struct<tree_id:int,weight:long>>")
+    model = grow(rows, local_rows=local_rows)
+    for i, tree in enumerate((2, 5)):
+        expected = brute_tree([(lab, a, w[i]) for (lab, a), w in zip(ODD_ROWS, weights) if w[i]])
+        found = [(0, *n[1:]) for n in _table(model) if n[0] == tree]
+        assert sorted(found, key=repr) == _brute_table(expected)
+    assert {len(r["weights"]) for r in kept["tree-cells"].collect()} == {2 * 2}
+
+
 def test_trees_scored_in_parts_give_the_same_votes(spark, monkeypatch):
     rows = _records(spark, ODD_ROWS)
     draws = F.transform(F.sequence(F.lit(0), F.lit(2)), lambda k: F.struct(k.alias("tree_id"), (k + 1).alias("weight")))
