@@ -51,11 +51,18 @@ def specimen_rows(spark: SparkSession, tables: str, splits=("train",)) -> DataFr
     Rows sharing a ``specimen_id`` are copies, so whole-row ``distinct``
     removes the repeats; it plans as a hash aggregate that combines copies
     before the shuffle (deduplicating on the id alone would sort every row).
+    Attributes of one letter each are compared as one short text: an array of
+    them takes five times the memory, which large tables would spill.
     """
     specimen = read_table(spark, tables, "specimen")
     usable = specimen.filter(F.col("split").isin(list(splits)) & F.col("label").isNotNull()
                              & (F.size("attributes") == N_ATTRIBUTES))
-    return usable.select("specimen_id", "split", "label", "attributes").distinct()
+    text = F.array_join("attributes", "")
+    lettered = F.split(text, "") == F.col("attributes")
+    slim = usable.select("specimen_id", "split", "label", F.when(lettered, text).alias("letters"),
+                         F.when(~lettered, F.col("attributes")).alias("others"))
+    return slim.distinct().select("specimen_id", "split", "label",
+                                  F.coalesce("others", F.split("letters", "")).alias("attributes"))
 
 
 def _train(spark, tables):

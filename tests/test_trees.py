@@ -411,3 +411,15 @@ def test_classifier_from_text_counts_valid_lines_in_any_order(spark, scratch):
     assert results[0] == results[1]
     assert (results[0]["n_train"], results[0]["n_test"], results[0]["tree_correct"]) == (30, 3, 2)
     assert results[0]["tree_accuracy"] == pytest.approx(2 / 3)
+
+
+def test_repeated_specimens_are_found_without_holding_their_arrays(spark, scratch, capsys):
+    odd = [["a"] * 22, ["a"] * 21 + [None], ["ab", ""] + ["a"] * 20, ["", "ab"] + ["a"] * 20, ["é", "\U0001d4b3", "\n"] + ["?"] * 19]
+    rows = [(i, "train", "e", attributes) for i, attributes in enumerate(odd)]
+    schema = "specimen_id long, split string, label string, attributes array<string>"
+    spark.createDataFrame(rows + rows, schema).write.parquet(f"{scratch}/specimen.parquet")
+    found = specimens.specimen_rows(spark, str(scratch))
+    assert sorted(map(tuple, found.collect())) == rows
+    found.explain()
+    keys = [line for line in capsys.readouterr().out.splitlines() if "HashAggregate(keys=" in line]
+    assert keys and all("letters#" in line and "attributes#" not in line.split("functions=")[0] for line in keys)
