@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from lodestar.operators import forest, label_stats, tree_model, trees
+from lodestar.functions.hashing import hashed_numbers
+from lodestar.operators import forest, label_stats, sampling, tree_model, trees
 from lodestar.operators.sampling import bootstrap_sample, feature_subspace
 from lodestar.operators.tree_model import TreeModel
 from lodestar.operators.trees import grow
@@ -423,3 +425,21 @@ def test_repeated_specimens_are_found_without_holding_their_arrays(spark, scratc
     found.explain()
     keys = [line for line in capsys.readouterr().out.splitlines() if "HashAggregate(keys=" in line]
     assert keys and all("letters#" in line and "attributes#" not in line.split("functions=")[0] for line in keys)
+
+
+@pytest.mark.parametrize("prefix, first, end", [("42:b:3:", 0, 1234), ("7:b:19:", 9_990, 100_100),
+                                                ("-9223372036854775808:b:2147483647:", 999_999_990, 1_000_000_010)])
+def test_numbers_hashed_together_equal_single_ones(prefix, first, end):
+    expected = [int(hashlib.md5(f"{prefix}{i}".encode()).hexdigest()[:15], 16) for i in range(first, end)]
+    assert hashed_numbers(prefix, first, end).tolist() == expected
+
+
+def test_draws_made_in_parts_are_the_same(spark, monkeypatch):
+    rows = spark.range(100).select((F.col("id") * 7).alias("id"))
+    whole = sorted(map(tuple, bootstrap_sample(rows, "id", 3, 7).collect()))
+    monkeypatch.setattr(sampling, "PART_DRAWS", 64)
+    monkeypatch.setattr(sampling, "SPAN_COUNTERS", 32)
+    assert sorted(map(tuple, bootstrap_sample(rows, "id", 3, 7).collect())) == whole
+    drawn = Counter((t, int(hashlib.md5(f"7:b:{t}:{i}".encode()).hexdigest()[:15], 16) % 100 * 7)
+                    for t in range(3) for i in range(100))
+    assert whole == sorted((*key, weight) for key, weight in drawn.items())
