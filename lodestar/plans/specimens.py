@@ -58,7 +58,8 @@ def specimen_rows(spark: SparkSession, tables: str, splits=("train",)) -> DataFr
     usable = specimen.filter(F.col("split").isin(list(splits)) & F.col("label").isNotNull()
                              & (F.size("attributes") == N_ATTRIBUTES))
     text = F.array_join("attributes", "")
-    lettered = F.split(text, "") == F.col("attributes")
+    # As many letters as attributes, none of them empty or NULL: one letter each.
+    lettered = F.coalesce((F.length(text) == N_ATTRIBUTES) & ~F.array_contains("attributes", ""), F.lit(False))
     slim = usable.select("specimen_id", "split", "label", F.when(lettered, text).alias("letters"),
                          F.when(~lettered, F.col("attributes")).alias("others"))
     return slim.distinct().select("specimen_id", "split", "label",

@@ -443,3 +443,16 @@ def test_draws_made_in_parts_are_the_same(spark, monkeypatch):
     drawn = Counter((t, int(hashlib.md5(f"7:b:{t}:{i}".encode()).hexdigest()[:15], 16) % 100 * 7)
                     for t in range(3) for i in range(100))
     assert whole == sorted((*key, weight) for key, weight in drawn.items())
+
+
+def test_passes_read_many_rows_in_each_record(spark, monkeypatch):
+    kept = {}
+
+    def keeping(df, name, store=trees.stored):
+        kept[name] = store(df, name)
+        return kept[name]
+
+    monkeypatch.setattr(trees, "stored", keeping)
+    model = grow(_records(spark, ODD_ROWS * 20).coalesce(1), local_rows=3)
+    assert _table(model) == _brute_table(brute_tree([(lab, a, 20) for lab, a in ODD_ROWS]))
+    assert kept["tree-cells"].count() == 20 * len(ODD_ROWS) and kept["tree-blocks"].count() == 1
