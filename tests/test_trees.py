@@ -6,6 +6,7 @@ import hashlib
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -456,3 +457,29 @@ def test_passes_read_many_rows_in_each_record(spark, monkeypatch):
     model = grow(_records(spark, ODD_ROWS * 20).coalesce(1), local_rows=3)
     assert _table(model) == _brute_table(brute_tree([(lab, a, 20) for lab, a in ODD_ROWS]))
     assert kept["tree-cells"].count() == 20 * len(ODD_ROWS) and kept["tree-blocks"].count() == 1
+
+
+def test_a_long_chain_of_nodes_counts_few_rows_again(monkeypatch):
+    n, counted, count = 200, [], np.bincount
+
+    def counting(numbers, *rest):
+        counted.append(len(numbers))
+        return count(numbers, *rest)
+
+    monkeypatch.setattr(np, "bincount", counting)
+    nodes = trees._subtree(np.arange(n, dtype=np.uint8)[:, None], np.arange(n) % 2, np.ones(n, np.int64), 0, "", [0],
+                           [str(i) for i in range(n)], ["e", "p"], None)
+    # Each test parts one row from all others.
+    assert max(map(len, nodes["node"].to_pylist())) >= n // 2
+    assert sum(counted) < 5 * n
+
+
+def test_subtrees_are_the_same_without_held_counts(monkeypatch):
+    chosen = np.random.default_rng(3)
+    cells, labels = chosen.integers(0, 5, (500, 4)).astype(np.uint8), chosen.integers(0, 3, 500)
+    given = (cells, labels, chosen.integers(1, 4, 500), 0, "", [0, 1, 2, 3], list("abcde"), ["e", "p", "q"])
+    for max_depth in (None, 3):
+        held = trees._subtree(*given, max_depth)
+        with monkeypatch.context() as patch:
+            patch.setattr(trees, "HELD_COUNTS", 200)
+            assert trees._subtree(*given, max_depth).equals(held)
