@@ -483,3 +483,15 @@ def test_subtrees_are_the_same_without_held_counts(monkeypatch):
         with monkeypatch.context() as patch:
             patch.setattr(trees, "HELD_COUNTS", 200)
             assert trees._subtree(*given, max_depth).equals(held)
+
+
+def test_lines_are_checked_with_one_pattern(spark, capsys):
+    fields = [codes[-1] for codes in specimens.ATTRIBUTE_CODES]
+    # Lines made up for the test, most of them deliberately wrong.
+    lines = {",".join(["e", *fields]): None, ",".join(["x", *fields]): "bad_label", ",".join(["p", *fields, "d"]): "wrong_attribute_count"}
+    lines |= {",".join(["p", value, *fields[1:]]): "unknown_code" for value in ("", "?", "S", "ss", "é", "\n")}
+    lines |= {",".join(["p", *fields[:10], "?", *fields[11:]]): None}
+    parsed = specimens.parse_labeled_lines(spark.createDataFrame([(line,) for line in lines], "line string"))
+    assert {r["line"]: r["reason"] for r in parsed.collect()} == lines
+    parsed.explain()
+    assert "lambda" not in capsys.readouterr().out
